@@ -1,0 +1,348 @@
+"""Ready-to-run jobs over a folder of the service's tables.
+
+Each function takes a SparkSession and the folder holding `grib_messages`,
+`live_forecast`, `gazetteer_lines`, `outlook_requests` and `watch_points` (one Parquet
+dataset each) and returns a DataFrame. Jobs that write (silver runs, versioned
+tables, CSV extracts, quarantines, reports) write into a fresh folder under the
+cluster's shared folder, `spark.checkpoint.dir`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pollengrid import model as M
+from pollengrid.functions.time import utc_offset_label, valid_time
+from pollengrid.operators import geo, grid, quality
+from pollengrid.operators import series as S
+from pollengrid.operators.search import autocomplete as _autocomplete
+from pollengrid.operators.search import unique_requests
+from pollengrid.plans import geocode as GC
+from pollengrid.plans import outlook as O
+from pollengrid.plans import refresh as R
+from pollengrid.plans import sync as SY
+from pollengrid.sources import gazetteer as gz
+from pollengrid.sources.files import file_stats as _file_stats
+from pollengrid.sources.files import write_clustered
+from pollengrid.sources.session import bounded_broadcast, bounded_values, new_work_dir, read_table
+from pollengrid.sources.snapshot import VersionedTable
+
+NOW = M.DEFAULT_NOW
+# Zones are a dimension (the tz database has about 600 names); a gazetteer with
+# more distinct zone strings than this is treated as broken rather than broadcast.
+MAX_ZONES = 10_000
+MAX_WATCH_POINTS = 100_000
+
+
+# ------------------------------------------------------------------ inputs
+
+def _live(spark, root) -> DataFrame:
+    return read_table(spark, root, "live_forecast")
+
+
+def _messages(spark, root) -> DataFrame:
+    return read_table(spark, root, "grib_messages")
+
+
+def _lines(spark, root) -> DataFrame:
+    return read_table(spark, root, "gazetteer_lines")
+
+
+def _requests(spark, root) -> DataFrame:
+    return read_table(spark, root, "outlook_requests")
+
+
+def _watch(spark, root) -> DataFrame:
+    return bounded_broadcast(read_table(spark, root, "watch_points"), MAX_WATCH_POINTS)
+
+
+def _places(spark, root) -> DataFrame:
+    return GC.geocode_places(_lines(spark, root), _live(spark, root), now=NOW)
+
+
+def _dim(spark) -> DataFrame:
+    return M.species_dimension(spark)
+
+
+# ------------------------------------------------------------------ live forecast
+
+def distinct_grid(spark: SparkSession, root: str) -> DataFrame:
+    return geo.grid_points(_live(spark, root))
+
+
+def distinct_species(spark: SparkSession, root: str) -> DataFrame:
+    return quality.species_count(_live(spark, root))
+
+
+def constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.constraint_violations(_live(spark, root))
+
+
+def species_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return S.species_lookup(_live(spark, root), _dim(spark))
+
+
+def species_peak(spark: SparkSession, root: str) -> DataFrame:
+    return S.species_peak(_live(spark, root), _dim(spark))
+
+
+def species_activity(spark: SparkSession, root: str) -> DataFrame:
+    return S.species_activity(S.cell_samples(_live(spark, root)))
+
+
+def species_ranking(spark: SparkSession, root: str) -> DataFrame:
+    summary = S.species_summary(S.cell_samples(_live(spark, root)), _dim(spark))
+    return summary.select(*S.CELL_SPECIES, "display_name", "active", F.col("rank").cast("int").alias("rank"))
+
+
+def series_collect(spark: SparkSession, root: str) -> DataFrame:
+    return S.series_collect(S.cell_samples(_live(spark, root)))
+
+
+def cell_activity_map(spark: SparkSession, root: str) -> DataFrame:
+    return S.cell_activity_map(S.species_summary(S.cell_samples(_live(spark, root)), _dim(spark)))
+
+
+def forecast_bands(spark: SparkSession, root: str) -> DataFrame:
+    return S.forecast_bands(_live(spark, root), _dim(spark))
+
+
+def ordered_extract(spark: SparkSession, root: str) -> DataFrame:
+    return SY.ordered_extract(_live(spark, root))
+
+
+def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    return SY.csv_roundtrip(_live(spark, root), new_work_dir(spark, "csv-extract"))
+
+
+def cluster_by_location(spark: SparkSession, root: str) -> DataFrame:
+    path = write_clustered(_live(spark, root), new_work_dir(spark, "clustered"), ["latitude", "longitude"])
+    return spark.read.schema(M.FORECAST_SCHEMA).parquet(path)
+
+
+def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the live forecast as a new version of a versioned table after the
+    constraint check; returns the table's publication history."""
+    table = VersionedTable(spark, new_work_dir(spark, "snapshot"), M.FORECAST_SCHEMA)
+
+    def validate(staged):
+        v = quality.constraint_violations(staged).agg(F.sum("violations").alias("bad")).collect()[0]
+        return v["bad"] == 0, None if v["bad"] == 0 else "constraints", staged.count()
+
+    table.publish(_live(spark, root), validate, note="snapshot")
+    return table.history()
+
+
+# ------------------------------------------------------------------ grid messages
+
+def grid_flatten(spark: SparkSession, root: str) -> DataFrame:
+    return grid.flatten(grid.distinct_messages(_messages(spark, root)))
+
+
+def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return grid.malformed_messages(_messages(spark, root))
+
+
+def request_subset(spark: SparkSession, root: str) -> DataFrame:
+    return grid.select_forecast(_messages(spark, root))
+
+
+def latest_run(spark: SparkSession, root: str) -> DataFrame:
+    return grid.latest_run(_messages(spark, root))
+
+
+def run_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return grid.run_inventory(_messages(spark, root))
+
+
+def union_batches(spark: SparkSession, root: str) -> DataFrame:
+    return grid.silver_rows(_messages(spark, root), dedupe=False)
+
+
+def _newest_silver(spark, root) -> DataFrame:
+    return grid.silver_rows(grid.newest_stamp_rows(_messages(spark, root)))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_gate(_newest_silver(spark, root))
+
+
+def conform_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return grid.conform_forecast(_newest_silver(spark, root), NOW)
+
+
+def transform_run(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "transform")
+    out = R.transform_run(_messages(spark, root), f"{work}/silver", f"{work}/quarantine")
+    return out["silver"].select(*M.SILVER_COLUMNS)
+
+
+def file_stats(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "transform")
+    out = R.transform_run(_messages(spark, root), f"{work}/silver")
+    return out["stats"].withColumn("run_id", F.lit(out["run_id"]))
+
+
+def _seeded_live(spark, root) -> VersionedTable:
+    table = R.live_table(spark, new_work_dir(spark, "live"))
+    R.seed_live(table, _live(spark, root))
+    return table
+
+
+def load_run(spark: SparkSession, root: str) -> DataFrame:
+    table = _seeded_live(spark, root)
+    R.load_run(_newest_silver(spark, root), table, NOW, note="load_run")
+    return table.current()
+
+
+def refresh_forecast(spark: SparkSession, root: str) -> DataFrame:
+    table = _seeded_live(spark, root)
+    R.refresh_forecast(_messages(spark, root), table, new_work_dir(spark, "refresh"), NOW)
+    return table.current()
+
+
+def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
+    from pollengrid.streaming.refresh import refresh_on_arrival as run_stream
+
+    table = _seeded_live(spark, root)
+    work = new_work_dir(spark, "arrivals")
+    run_stream(spark, root, table, f"{work}/checkpoint", f"{work}/quarantine", glob="grib_messages*.parquet")
+    return table.current()
+
+
+# ------------------------------------------------------------------ gazetteer
+
+def gazetteer_scan(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    gz.per_line_rejects(lines).write.mode("errorifexists").parquet(new_work_dir(spark, "gazetteer-quarantine"))
+    return gz.scan_lines(lines)
+
+
+def gazetteer_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return gz.quarantine(_lines(spark, root))
+
+
+def country_filter(spark: SparkSession, root: str) -> DataFrame:
+    return geo.filter_countries(gz.scan_lines(_lines(spark, root))).select(
+        "line_no", "geonameid", "name", "country_code"
+    )
+
+
+def bbox_filter(spark: SparkSession, root: str) -> DataFrame:
+    return geo.filter_box(gz.scan_lines(_lines(spark, root))).select("line_no", "geonameid", "latitude", "longitude")
+
+
+def geocode_places(spark: SparkSession, root: str) -> DataFrame:
+    return _places(spark, root)
+
+
+def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    return GC.stage_counts(_lines(spark, root), _places(spark, root))
+
+
+def places_per_country(spark: SparkSession, root: str) -> DataFrame:
+    out = geo.places_per_country(_places(spark, root))
+    return out.select(F.col("rank").cast("int").alias("rank"), "country_code", "places")
+
+
+def utc_offset_label_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    zones = gz.scan_lines(_lines(spark, root)).select("timezone").distinct()
+    now = F.lit(NOW).cast("timestamp_ntz")
+    return zones.select("timezone", utc_offset_label(F.col("timezone"), now).alias("offset_label"))
+
+
+def zone_local_times(spark: SparkSession, root: str) -> DataFrame:
+    zones = bounded_values(gz.scan_lines(_lines(spark, root)), "timezone", MAX_ZONES)
+    times = _live(spark, root).select(
+        valid_time(F.col("start_date"), F.col("forecast_time")).alias("valid_time")
+    ).distinct()
+    return S.zone_times(zones, times)
+
+
+# ------------------------------------------------------------------ places and requests
+
+def place_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return O.place_forecast(_places(spark, root), _live(spark, root))
+
+
+def place_labels(spark: SparkSession, root: str) -> DataFrame:
+    return O.place_labels(_places(spark, root), NOW)
+
+
+def all_places_outlook(spark: SparkSession, root: str) -> DataFrame:
+    return O.all_places_outlook(_places(spark, root), _live(spark, root), _dim(spark), NOW)
+
+
+def autocomplete(spark: SparkSession, root: str) -> DataFrame:
+    reqs = unique_requests(_requests(spark, root), [M.SUGGEST_ENDPOINT])
+    return _autocomplete(reqs, _places(spark, root))
+
+
+def place_series(spark: SparkSession, root: str) -> DataFrame:
+    out = O.place_series(_requests(spark, root), _places(spark, root), _live(spark, root), _dim(spark))
+    return out.select(*O.SERIES_COLUMNS)
+
+
+def place_outlook(spark: SparkSession, root: str) -> DataFrame:
+    return O.place_outlook(_requests(spark, root), _places(spark, root), _live(spark, root), _dim(spark))
+
+
+def now_marker(spark: SparkSession, root: str) -> DataFrame:
+    return O.now_marker(_requests(spark, root), _places(spark, root), _live(spark, root))
+
+
+def next_day_series(spark: SparkSession, root: str) -> DataFrame:
+    return O.next_day_series(_requests(spark, root), _places(spark, root), _live(spark, root), _dim(spark))
+
+
+def series_sort(spark: SparkSession, root: str) -> DataFrame:
+    return O.series_sort(_requests(spark, root), _places(spark, root), _live(spark, root), _dim(spark))
+
+
+def request_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return O.status_counts(_requests(spark, root), _places(spark, root), _live(spark, root))
+
+
+def top_requested_places(spark: SparkSession, root: str) -> DataFrame:
+    return O.top_requested_places(_requests(spark, root), _places(spark, root))
+
+
+def outlook_documents(spark: SparkSession, root: str) -> DataFrame:
+    return O.outlook_documents(_requests(spark, root), _places(spark, root), _live(spark, root), _dim(spark))
+
+
+def stream_outlooks(spark: SparkSession, root: str) -> DataFrame:
+    from pollengrid.streaming.outlooks import answer_outlook_stream
+
+    work = new_work_dir(spark, "outlook-stream")
+    return answer_outlook_stream(
+        spark, root, _places(spark, root), _live(spark, root), _dim(spark), f"{work}/answers",
+        f"{work}/checkpoint", glob="outlook_requests*.parquet",
+    )
+
+
+# ------------------------------------------------------------------ watch points
+
+def cell_series(spark: SparkSession, root: str) -> DataFrame:
+    w, f = _watch(spark, root), _live(spark, root)
+    j = w.join(f, (w["latitude"] == f["latitude"]) & (w["longitude"] == f["longitude"]))
+    return j.select(
+        "name", "start_date", "forecast_time", "constituent_type",
+        F.nanvl(F.col("constituent_value"), F.lit(None).cast("double")).alias("constituent_value"),
+    )
+
+
+def locations_report(spark: SparkSession, root: str) -> DataFrame:
+    from pollengrid.plans.report import locations_report as report
+
+    return report(_watch(spark, root), _live(spark, root), new_work_dir(spark, "report"))
+
+
+def regional_sync(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "replica")
+    return SY.sync_region(
+        _live(spark, root), _places(spark, root), f"{work}/extracts",
+        VersionedTable(spark, f"{work}/forecast", M.FORECAST_SCHEMA),
+        VersionedTable(spark, f"{work}/places", M.PLACES_SCHEMA),
+    )
