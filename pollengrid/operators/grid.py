@@ -52,13 +52,16 @@ def flatten(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     `keep` (default: the message header), pos (0-based, row-major), lat, lon and value
     (NaN and null elements as null). Malformed messages give no rows."""
     cols = keep if keep is not None else HEADER
+    lead = cols[:2] if keep is None else cols
+    rest = cols[2:] if keep is None else []
     zipped = F.arrays_zip(F.col("lats").alias("lat"), F.col("lons").alias("lon"), F.col("values").alias("value"))
     return (
         messages.filter(well_formed())
         .select(*cols, F.posexplode(zipped).alias("pos", "_p"))
         .select(
-            *cols,
+            *lead,
             F.col("pos").cast("int").alias("pos"),
+            *rest,
             F.col("_p.lat").alias("lat"),
             F.col("_p.lon").alias("lon"),
             nan_to_null(F.col("_p.value")).alias("value"),

@@ -44,14 +44,8 @@ def location_series(points: DataFrame, forecast: DataFrame) -> DataFrame:
 
 
 def locations_report(points: DataFrame, forecast: DataFrame, out_dir: str) -> DataFrame:
-    """Write each point's series for the static report page (JSON lines, one folder
-    per point) and return the rows as written."""
+    """Write the series for the static report page as JSON lines, each point's rows
+    together in one file and in chart order, and return the rows as written."""
     series = location_series(points, forecast)
-    series.repartition("name").write.mode("errorifexists").partitionBy("name").json(out_dir)
-    back = series.sparkSession.read.schema(
-        T.StructType([f for f in REPORT_SCHEMA.fields if f.name != "name"])
-    ).json(out_dir)
-    # The partition folder carries the point name.
-    return back.withColumn("name", F.regexp_extract(F.input_file_name(), r"name=([^/]*)/", 1)).select(
-        *REPORT_SCHEMA.fieldNames()
-    )
+    series.repartition("name").sortWithinPartitions("name", "ord").write.mode("errorifexists").json(out_dir)
+    return series.sparkSession.read.schema(REPORT_SCHEMA).json(out_dir)
