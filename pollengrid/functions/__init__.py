@@ -12,6 +12,7 @@ from pollengrid.functions.text import (
 )
 from pollengrid.functions.time import (
     local_time,
+    local_time_known,
     reference_time,
     utc_offset_hours,
     utc_offset_label,
@@ -32,6 +33,7 @@ __all__ = [
     "haversine_km",
     "is_missing",
     "local_time",
+    "local_time_known",
     "log_bound",
     "min_distance_outside_km",
     "name_key",

@@ -35,6 +35,12 @@ def local_time(ts_utc, zone) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone_or_utc(zone), _c(ts_utc))
 
 
+def local_time_known(ts_utc, zone) -> Column:
+    """Like `local_time` for a zone already checked with `zone_or_utc`; skips the
+    check, which matters on columns with many rows per zone."""
+    return F.convert_timezone(F.lit("UTC"), _c(zone), _c(ts_utc))
+
+
 def utc_offset_hours(zone, now) -> Column:
     """The zone's offset from UTC at `now`, in whole hours truncated toward zero."""
     now_c = _c(now)

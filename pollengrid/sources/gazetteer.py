@@ -15,7 +15,7 @@ Quoting is not a thing in this format: a double quote is an ordinary character.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,48 +30,59 @@ _REAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Text limits of the serving schema.
 _MAX_LENGTHS = {"name": 200, "asciiname": 200, "admin1_code": 20, "timezone": 40}
 
-REASONS = ["field_count", "bad_number", "null_required", "too_long", "duplicate_id"]
-
+_NUMERIC = [n for n, t in GAZETTEER_FIELDS if not isinstance(t, T.StringType)]
 
-def _raw(parts: Column, i: int) -> Column:
-    return F.nullif(F.try_element_at(parts, F.lit(i + 1)), F.lit(""))
+REASONS = ["field_count", "bad_number", "null_required", "too_long", "duplicate_id"]
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split and type every line, keeping all input columns plus the 19 typed
-    columns and `reason` (null for a line that passes the per-line rules)."""
-    parts = F.split(F.col(line_col), "\t", -1)
-    raw = {name: _raw(parts, i) for i, (name, _) in enumerate(GAZETTEER_FIELDS)}
-
-    typed = {}
-    bad_number = F.lit(False)
+    columns and `reason` (null for a line that passes the per-line rules).
+
+    The work is staged as successive projections (split once, then the raw fields,
+    then the typed values, then the verdict) so that each line is split a single time
+    and every generated expression stays small enough for whole-stage code generation.
+    """
+    keep = lines.columns
+    split = lines.withColumn("_parts", F.split(F.col(line_col), "\t", -1))
+    raw = split.select(
+        *keep,
+        F.size("_parts").alias("_nf"),
+        *[
+            F.nullif(F.try_element_at(F.col("_parts"), F.lit(i + 1)), F.lit("")).alias(f"_r_{name}")
+            for i, (name, _) in enumerate(GAZETTEER_FIELDS)
+        ],
+    )
+    typed_cols, bad_number = [], F.lit(False)
     for name, dtype in GAZETTEER_FIELDS:
-        r = raw[name]
+        r = F.col(f"_r_{name}")
         if isinstance(dtype, T.StringType):
-            typed[name] = r
+            typed_cols.append(r.alias(name))
             continue
         pattern = _REAL_PATTERN if isinstance(dtype, T.DoubleType) else _INT_PATTERN
-        value = F.when(F.regexp_like(r, F.lit(pattern)), r.try_cast(dtype))
-        typed[name] = value
-        bad_number = bad_number | (r.isNotNull() & value.isNull())
-
+        typed_cols.append(F.when(F.regexp_like(r, F.lit(pattern)), r.try_cast(dtype)).alias(name))
+    typed = raw.select(*keep, "_nf", *[F.col(f"_r_{n}") for n, _ in GAZETTEER_FIELDS if n in _NUMERIC], *typed_cols)
+    for name in _NUMERIC:
+        bad_number = bad_number | (F.col(f"_r_{name}").isNotNull() & F.col(name).isNull())
     null_required = F.lit(False)
     for name in GAZETTEER_REQUIRED:
-        null_required = null_required | typed[name].isNull()
-
-    too_long = F.length(typed["country_code"]) != 2
+        null_required = null_required | F.col(name).isNull()
+    too_long = F.length(F.col("country_code")) != 2
     for name, limit in _MAX_LENGTHS.items():
-        too_long = too_long | (F.coalesce(F.length(typed[name]), F.lit(0)) > limit)
-
+        too_long = too_long | (F.coalesce(F.length(F.col(name)), F.lit(0)) > limit)
     reason = (
-        F.when(F.size(parts) != N_FIELDS, F.lit("field_count"))
+        F.when(F.col("_nf") != N_FIELDS, F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
         .when(null_required, F.lit("null_required"))
         .when(too_long, F.lit("too_long"))
     )
-    good = F.size(parts) == N_FIELDS
-    cols = [F.when(good, typed[name]).alias(name) for name, _ in GAZETTEER_FIELDS]
-    return lines.select("*", *cols, reason.alias("reason"))
+    good = F.col("_nf") == N_FIELDS
+    names = [n for n, _ in GAZETTEER_FIELDS]
+    row = F.struct(*[F.col(c) for c in keep], *[F.when(good, F.col(n)).alias(n) for n in names], reason.alias("reason"))
+    # Emitting the parsed row through a generator stops later filters on its fields
+    # (such as reason IS NULL) from being pushed beneath the parse and re-expanded
+    # into every field expression, which would split each line dozens of times.
+    return typed.select(F.inline(F.array(row)))
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
