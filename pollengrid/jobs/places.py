@@ -175,3 +175,19 @@ ALL_PLACES_OUTLOOK_SQL = nan_safe(
           r.log_bound, {offset_label("coalesce(nullif(p.timezone, ''), 'UTC')", NOW_SQL)} AS offset_label
         FROM places p JOIN ranked r ON r.latitude = p.grid_latitude AND r.longitude = p.grid_longitude"""
 )
+
+
+def nearest_cell(spark: SparkSession, root: str) -> DataFrame:
+    """Each candidate place (allowed country, inside the box, repeats resolved) with
+    its great-circle nearest grid point of the live forecast and the distance."""
+    from pollengrid.plans.geocode import gazetteer_stages
+
+    cand = gazetteer_stages(inputs.gazetteer_lines(spark, root))["in_box"].select("geonameid", "latitude", "longitude")
+    out = geo.nearest_cell(cand, geo.grid_points(inputs.live_forecast(spark, root)), key="geonameid")
+    return out.select("geonameid", "grid_latitude", "grid_longitude", "distance_km")
+
+
+NEAREST_CELL_SQL = nan_safe(
+    with_ctes(PLACES) + """
+        SELECT geonameid, glat AS grid_latitude, glon AS grid_longitude, dist AS distance_km FROM g_near"""
+)
