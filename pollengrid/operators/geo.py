@@ -163,3 +163,10 @@ def places_per_country(places: DataFrame, n: int = 20) -> DataFrame:
     # At most n rows remain, so a single-task window is fine here.
     w = Window.orderBy(F.col("places").desc(), F.col("country_code").asc())
     return top.select(F.row_number().over(w).alias("rank"), "country_code", "places")
+
+
+def preview(df: DataFrame, cols: list[str], n: int = 10, order_by: list[Column] | None = None) -> DataFrame:
+    """The first `n` rows of `cols` in `order_by` order: a top-n, planned as a
+    take-ordered (each task keeps its own n best before the final merge)."""
+    out = df.select(*cols)
+    return out.orderBy(*order_by).limit(n) if order_by else out.limit(n)

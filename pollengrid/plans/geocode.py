@@ -86,3 +86,31 @@ def stage_counts(lines: DataFrame, places: DataFrame, box: Box = FORECAST_BOX,
         .unionByName(rows(c2, ["unique", "in_country", "in_box"]))
         .unionByName(rows(c3, ["loaded"]))
     )
+
+
+class KeyCollision(ValueError):
+    """Appending rows whose key is already in the table."""
+
+
+def save_places(places: DataFrame, table, mode: str = "replace", key: str = "geoname_id") -> dict:
+    """Store geocoded places in a versioned table (created by its first publication).
+
+    `replace` publishes the places as the new version, numbered from 1 by `key`.
+    `append` adds them to the current version after checking that no `key` is already
+    there (a collision is an error and nothing is written), numbering the new rows
+    from max(id) + 1. Any other mode is rejected. Either way the switch is atomic."""
+    if mode not in ("replace", "append"):
+        raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
+    body = places.drop("id") if "id" in places.columns else places
+    if mode == "replace":
+        numbered = number_rows(body, [F.col(key).asc()], name="id", start=1)
+        new = numbered.select(F.col("id").cast("int").alias("id"), *body.columns)
+    else:
+        current = table.current()
+        clash = body.join(current.select(key), key, "left_semi").limit(1).count()
+        if clash:
+            raise KeyCollision(f"{key} values already stored; append refused")
+        top = current.agg(F.max("id").alias("m")).collect()[0]["m"] or 0  # one aggregate row
+        numbered = number_rows(body, [F.col(key).asc()], name="id", start=top + 1)
+        new = current.unionByName(numbered.select(F.col("id").cast("int").alias("id"), *body.columns))
+    return table.publish(new, lambda staged: (True, None, staged.count()), note=mode)
