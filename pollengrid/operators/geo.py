@@ -55,15 +55,16 @@ def _candidates(points: DataFrame, grid_levels: DataFrame, sizes: list[float], k
     the point's current level, as an equi-join on (level, cell index)."""
     s = _size_of(F.col("_lvl"), sizes)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    pts = (
-        points.withColumn("_s", s)
-        .withColumn("_ci", F.floor(F.col("_plat") / F.col("_s")))
-        .withColumn("_cj", F.floor(F.col("_plon") / F.col("_s")))
-        .withColumn("_di", F.explode(offsets))
-        .withColumn("_dj", F.explode(offsets))
-        .withColumn("_gi", F.col("_ci") + F.col("_di"))
-        .withColumn("_gj", F.col("_cj") + F.col("_dj"))
+    sized = points.withColumn("_s", s)
+    cells = sized.select(
+        "*", F.floor(F.col("_plat") / F.col("_s")).alias("_ci"), F.floor(F.col("_plon") / F.col("_s")).alias("_cj")
     )
+    block = F.explode(
+        F.flatten(F.transform(offsets, lambda di: F.transform(offsets, lambda dj: F.struct(di.alias("i"), dj.alias("j")))))
+    )
+    pts = cells.select("*", block.alias("_d")).select(
+        "*", (F.col("_ci") + F.col("_d.i")).alias("_gi"), (F.col("_cj") + F.col("_d.j")).alias("_gj")
+    ).drop("_d")
     pairs = pts.join(grid_levels, ["_lvl", "_gi", "_gj"]).withColumn(
         "_dist", haversine_km(F.col("_plat"), F.col("_plon"), F.col("_glat"), F.col("_glon"))
     )
@@ -127,7 +128,7 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
     start = F.lit(len(sizes) - 1)
     for k in range(len(sizes) - 1, -1, -1):
         start = F.when(outside <= F.lit(sizes[k]), F.lit(k)).otherwise(start)
-    open_pts = points.withColumn("_plat", la).withColumn("_plon", lo).withColumn("_lvl", start)
+    open_pts = points.select("*", la.alias("_plat"), lo.alias("_plon"), start.alias("_lvl"))
 
     levels = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(sz).alias("s")) for k, sz in enumerate(sizes)]))
     grid_levels = g.select("_glat", "_glon", levels.alias("_l")).select(

@@ -24,8 +24,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "id", start: int
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     fixed = materialize(sorted_df.withColumn("_mid", F.monotonically_increasing_id()))
-    with_part = fixed.withColumn("_part", F.shiftright(F.col("_mid"), _POS_BITS)).withColumn(
-        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
+    with_part = fixed.select(
+        "*",
+        F.shiftright(F.col("_mid"), _POS_BITS).alias("_part"),
+        F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
     )
     counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-task window over it is cheap.
