@@ -20,11 +20,20 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
     `big`. Keys of `big` with more than `hot_rows` rows (found by a count that
     combines map-side) are spread over `salts` sub-keys by a hash of the whole row, so
     a retried task salts its rows the same way; the `small` rows of those keys are
-    copied once per sub-key. Other keys join as usual. `how` is 'inner' or 'left'."""
+    copied once per sub-key. Other keys join as usual. A streaming `big` salts every
+    key, since its key counts cannot be measured ahead. `how` is 'inner' or 'left'."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     salts = SALTS if salts is None else salts
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    every_salt = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    if big.isStreaming:
+        # A stream's key counts are not known before each micro-batch arrives, so every
+        # key is spread: rows over `salts` sub-keys, each lookup row copied to all.
+        b = big.withColumn("_salt", F.pmod(row_hash, F.lit(salts)))
+        s = small.withColumn("_salt", F.explode(every_salt))
+        return b.join(s, [*keys, "_salt"], how).drop("_salt")
     hot = (
         big.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -32,13 +41,10 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
         .select(*keys, F.lit(True).alias("_hot"))
     )
     hot = bounded_broadcast(hot, MAX_HOT_KEYS)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     b = big.join(hot, keys, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0).cast("long"))
     ).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))).otherwise(
-        F.array(F.lit(0).cast("long"))
-    )
+    copies = F.when(F.col("_hot"), every_salt).otherwise(F.array(F.lit(0).cast("long")))
     s = small.join(hot, keys, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
     return b.join(s, [*keys, "_salt"], how).drop("_salt")
 

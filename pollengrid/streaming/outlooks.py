@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pollengrid.model import OUTLOOK_ENDPOINT
-from pollengrid.plans.outlook import OUTLOOK_COLUMNS, place_outlook
+from pollengrid.plans.outlook import OUTLOOK_COLUMNS, outlook_summary, place_outlook
+from pollengrid.sources.session import materialize
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -20,11 +21,11 @@ REQUEST_SCHEMA = T.StructType(
 
 
 def outlook_answers(requests: DataFrame, places: DataFrame, forecast: DataFrame, dim: DataFrame,
-                    lateness: str = "7 days") -> DataFrame:
+                    lateness: str = "7 days", summary: DataFrame | None = None) -> DataFrame:
     """Streaming answers: outlook requests de-duplicated on request_id within the
     allowed lateness of event time (a repeat is dropped however late it comes, since
     anything behind the watermark is dropped too), then answered against static
-    places and forecast."""
+    places and forecast (or its precomputed `summary`)."""
     reqs = (
         requests.filter(F.col("endpoint") == F.lit(OUTLOOK_ENDPOINT))
         # Watermarks run on zone-aware timestamps; the cast only serves the watermark.
@@ -33,22 +34,32 @@ def outlook_answers(requests: DataFrame, places: DataFrame, forecast: DataFrame,
         .dropDuplicatesWithinWatermark(["request_id"])
         .drop("_event_time")
     )
-    return place_outlook(reqs, places, forecast, dim, dedupe=False)
+    return place_outlook(reqs, places, forecast, dim, dedupe=False, summary=summary)
 
 
 def answer_outlook_stream(spark: SparkSession, requests_path: str, places: DataFrame, forecast: DataFrame,
                           dim: DataFrame, out_path: str, checkpoint: str, lateness: str = "7 days",
-                          wait: bool = True, glob: str | None = None) -> DataFrame:
+                          wait: bool = True, glob: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the answering stream over the Parquet files under the folder
     `requests_path` (those matching `glob` if given) into a Parquet sink (exactly once with its
     checkpoint, so a restart neither loses nor repeats answers) and return the sink's
-    contents."""
+    contents. A backlog is taken in micro-batches of at most `max_files_per_trigger`
+    files when given.
+
+    The static sides (places and the per-point outlook) are written to the shared
+    checkpoint folder once before the stream starts, so no micro-batch recomputes
+    them."""
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(requests_path)
+    static_places = materialize(places)
+    summary = materialize(outlook_summary(forecast, dim))
     query = (
-        outlook_answers(stream, places, forecast, dim, lateness)
+        outlook_answers(stream, static_places, forecast, dim, lateness, summary)
         .writeStream.format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)

@@ -77,3 +77,48 @@ def test_outlook_stream_never_answers_twice(spark, scratch):
     out = answer_outlook_stream(spark, f"{req}/*", places, fc, dim, f"{scratch}/ans", f"{scratch}/ck")
     counts = {r["request_id"]: r["count"] for r in out.groupBy("request_id").count().collect()}
     assert counts == {1: 6, 2: 1, 3: 6}
+
+
+def test_outlook_stream_through_the_salted_path_matches_batch(spark, scratch, monkeypatch):
+    from decimal import Decimal
+
+    from pollengrid.operators import joins
+    from pollengrid.plans import outlook
+
+    places = spark.createDataFrame(
+        [(1, 7, "Salo", "Salo", "FI", None, 100, "Europe/Helsinki", Decimal("60.1"), Decimal("24.9"),
+          Decimal("60.150000"), Decimal("24.950000"), dt.datetime(2026, 3, 28)),
+         (2, 8, "Vaasa", "Vaasa", "FI", None, 50, None, Decimal("63.1"), Decimal("21.6"),
+          Decimal("63.050000"), Decimal("21.550000"), dt.datetime(2026, 3, 28))],
+        "id int, geoname_id int, name string, ascii_name string, country_code string, admin1_code string, "
+        "population long, timezone string, latitude decimal(9,6), longitude decimal(9,6), "
+        "grid_latitude decimal(9,6), grid_longitude decimal(9,6), created_at timestamp_ntz",
+    )
+    t0 = dt.datetime(2026, 3, 28)
+    fc = spark.createDataFrame(
+        [(t0, t0, s, Decimal("60.150000"), Decimal("24.950000"), float(k + h % 3), h)
+         for k, s in enumerate(SPECIES) for h in range(12)],
+        FORECAST_SCHEMA,
+    )
+    dim = species_dimension(spark)
+    t = dt.datetime(2026, 3, 28, 12)
+    # Three request files, mostly for one place, with a repeat and a place without data.
+    batches = [
+        [(i, t, "/api/plots", "salo" if i % 4 else "vaasa") for i in range(0, 40)],
+        [(i, t, "/api/plots", "Salo ") for i in range(40, 80)] + [(3, t, "/api/plots", "salo")],
+        [(i, t, "/api/plots", "nowhere" if i % 2 else "SALO") for i in range(80, 100)],
+    ]
+    req = f"{scratch}/requests"
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.parquet(f"{req}/{n}")
+    every = spark.createDataFrame([r for rows in batches for r in rows], REQUEST_SCHEMA)
+    cols = ["request_id", "status", "place_name", "rank", "constituent_type", "peak", "offset_label"]
+    expected = sorted(tuple(r[c] for c in cols) for r in outlook.place_outlook(every, places, fc, dim).collect())
+
+    # The per-point side is never broadcast, so the stream takes the salted join.
+    monkeypatch.setattr(outlook, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "SALTS", 4)
+    out = answer_outlook_stream(spark, f"{req}/*", places, fc, dim, f"{scratch}/ans", f"{scratch}/ck",
+                                max_files_per_trigger=1)
+    assert sorted(tuple(r[c] for c in cols) for r in out.collect()) == expected
+    assert len(spark.read.json(f"{scratch}/ck/commits").inputFiles()) == 3
