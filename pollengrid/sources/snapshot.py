@@ -42,6 +42,18 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def write_parquet_once(df: DataFrame, path: str) -> bool:
+    """Write `df` as Parquet to `path` unless an earlier attempt already finished
+    there (its success marker exists); returns whether it wrote. A replayed
+    micro-batch thus adds nothing twice, and nothing is deleted: an unfinished
+    attempt leaves only temporary files, which readers skip."""
+    marker, fs = _hadoop_path(df.sparkSession, f"{path}/_SUCCESS")
+    if fs.exists(marker):
+        return False
+    df.write.mode("append").parquet(path)
+    return True
+
+
 @dataclass
 class VersionedTable:
     spark: SparkSession

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollengrid.model import MESSAGE_SCHEMA
 from pollengrid.operators import grid as G
 from pollengrid.plans.refresh import conform_for_load, _validate
-from pollengrid.sources.snapshot import VersionedTable
+from pollengrid.sources.snapshot import VersionedTable, write_parquet_once
 
 
 def _handle_batch(table: VersionedTable, quarantine_root: str | None):
@@ -28,9 +28,11 @@ def _handle_batch(table: VersionedTable, quarantine_root: str | None):
             for run in runs:
                 rows = batch.filter(F.col("run_id") == F.lit(run["run_id"])).drop("run_id")
                 if quarantine_root:
-                    G.malformed_messages(rows).withColumn("batch_id", F.lit(batch_id)).write.mode(
-                        "append"
-                    ).parquet(quarantine_root)
+                    # One folder per micro-batch and run (read back as partition
+                    # columns batch_id and run_id), written once even when replayed.
+                    write_parquet_once(
+                        G.malformed_messages(rows), f"{quarantine_root}/batch_id={batch_id}/run_id={run['run_id'] or '__HIVE_DEFAULT_PARTITION__'}"
+                    )
                 live_start = table.current().agg(F.max("start_date").alias("s")).collect()[0]["s"]
                 if live_start is not None and not run["start_date"] > live_start:
                     table.record(run["run_id"], "", False, "not_newer", None, f"batch {batch_id}")

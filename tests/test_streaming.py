@@ -122,3 +122,20 @@ def test_outlook_stream_through_the_salted_path_matches_batch(spark, scratch, mo
                                 max_files_per_trigger=1)
     assert sorted(tuple(r[c] for c in cols) for r in out.collect()) == expected
     assert len(spark.read.json(f"{scratch}/ck/commits").inputFiles()) == 3
+
+
+def test_replayed_batch_quarantines_once(spark, scratch):
+    from pollengrid.streaming.refresh import _handle_batch
+
+    rows = _run_messages("20260329_101817", 20260329, n_cells=20)
+    # A made-up malformed message: one value short.
+    broken = list(rows[0])
+    broken[1], broken[8] = 99, broken[8][:-1]
+    batch = spark.createDataFrame(rows + [tuple(broken)], MESSAGE_SCHEMA)
+    table = live_table(spark, f"{scratch}/live")
+    seed_live(table, spark.createDataFrame([], FORECAST_SCHEMA))
+    handle = _handle_batch(table, f"{scratch}/quarantine")
+    handle(batch, 0)
+    handle(batch, 0)  # the same micro-batch again, as after a restart
+    q = spark.read.parquet(f"{scratch}/quarantine")
+    assert [(r["batch_id"], r["run_id"], r["message_no"]) for r in q.collect()] == [(0, "20260329_101817", 99)]
