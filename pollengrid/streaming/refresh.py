@@ -26,13 +26,17 @@ def _handle_batch(table: VersionedTable, quarantine_root: str | None):
                 .collect()
             )
             for run in runs:
-                rows = batch.filter(F.col("run_id") == F.lit(run["run_id"])).drop("run_id")
+                rows = batch.filter(F.col("run_id").eqNullSafe(F.lit(run["run_id"]))).drop("run_id")
                 if quarantine_root:
                     # One folder per micro-batch and run (read back as partition
                     # columns batch_id and run_id), written once even when replayed.
                     write_parquet_once(
                         G.malformed_messages(rows), f"{quarantine_root}/batch_id={batch_id}/run_id={run['run_id'] or '__HIVE_DEFAULT_PARTITION__'}"
                     )
+                if run["run_id"] is None:
+                    # Messages from a file name without a landing stamp belong to no run.
+                    table.record("", "", False, "no_stamp", None, f"batch {batch_id}")
+                    continue
                 live_start = table.current().agg(F.max("start_date").alias("s")).collect()[0]["s"]
                 if live_start is not None and not run["start_date"] > live_start:
                     table.record(run["run_id"], "", False, "not_newer", None, f"batch {batch_id}")

@@ -139,3 +139,18 @@ def test_replayed_batch_quarantines_once(spark, scratch):
     handle(batch, 0)  # the same micro-batch again, as after a restart
     q = spark.read.parquet(f"{scratch}/quarantine")
     assert [(r["batch_id"], r["run_id"], r["message_no"]) for r in q.collect()] == [(0, "20260329_101817", 99)]
+
+
+def test_messages_without_a_landing_stamp_publish_nothing(spark, scratch):
+    from pollengrid.streaming.refresh import _handle_batch
+
+    good = _run_messages("20260329_101817", 20260329)
+    # Made-up messages from a file whose name carries no landing stamp.
+    stray = [("bronze/pollen_latest.grib", *r[1:]) for r in _run_messages("20260330_101817", 20260330)]
+    table = live_table(spark, f"{scratch}/live")
+    seed_live(table, spark.createDataFrame([], FORECAST_SCHEMA))
+    _handle_batch(table, f"{scratch}/quarantine")(spark.createDataFrame(good + stray, MESSAGE_SCHEMA), 0)
+    assert table.current().agg(F.max("start_date")).collect()[0][0] == dt.datetime(2026, 3, 29)
+    assert table.current().count() == 2 * 6 * 200
+    reasons = [r["reason"] for r in table.history().collect()]
+    assert "no_stamp" in reasons
