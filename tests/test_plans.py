@@ -51,3 +51,20 @@ def test_request_answers_run_no_python(spark):
     plan = _plan(outlook.place_outlook(reqs, _places(spark), fc, species_dimension(spark)), "simple")
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_top_per_key_trims_each_group_before_the_shuffle(spark):
+    # One key holds most rows; each task keeps at most k of them before the exchange.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit(0)).otherwise(F.col("id") % 3).alias("k"), F.col("id").alias("v")
+    )
+    out = geo.top_per_key(df, ["k"], [F.col("v").desc()], k=5, rank_col="rank")
+    plan = _plan(out, "simple")
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:]
+    got = {(r["k"], r["rank"]): r["v"] for r in out.collect()}
+    groups: dict[int, list[int]] = {}
+    for i in range(20000):
+        groups.setdefault(0 if i % 10 < 8 else i % 3, []).append(i)
+    expected = {(k, n + 1): v for k, vs in groups.items() for n, v in enumerate(sorted(vs, reverse=True)[:5])}
+    assert got == expected
