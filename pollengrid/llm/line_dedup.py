@@ -18,6 +18,8 @@ this doesn't settle meet all their earlier candidates.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ _BUCKETS = 1 << 16
 _PHRASE_END = "(?<=[sdn.,;:!?]) "
 
 
-def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """The columns doc_id and text of `documents`, each text without the lines that match an
-    earlier one, and n_lines and n_removed. One row per row of the input.
+def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+    """The columns `keep` of `documents`, its text without the lines that match an earlier one, and
+    n_lines and n_removed. One row per row of the input.
 
     Lines are parted by line feeds. Earlier means a smaller doc_id, then a smaller line
     number. Lines match when 100 * shared phrases >= `percent` * all their phrases. Lines of
@@ -74,17 +76,17 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     removed = settled.unionByName(_verified(met, lines, percent)).distinct()
     removed = removed.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_key")).alias("removed"))
 
-    def stays(text: Column, at: Column) -> Column:
-        return ~F.array_contains("removed", F.struct(at.alias("line_no"), F.xxhash64(text).alias("line_key")))
+    def stays(line: Column, at: Column) -> Column:
+        return ~F.array_contains("removed", F.struct(at.alias("line_no"), F.xxhash64(line).alias("line_key")))
 
     split = F.split("text", "\n")
-    kept = F.when(F.col("removed").isNull(), split).otherwise(F.filter(split, stays))
-    joined = texts.join(removed, "doc_id", "left").withColumn("kept", kept)
+    row = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"))
+    joined = row.join(removed, "doc_id", "left").withColumn("left", F.when(F.col("removed").isNotNull(), F.filter(split, stays)))
+    text = F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("text")
     return joined.select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
+        *(text if c == "text" else F.col(f"row.`{c}`") for c in keep),
         F.coalesce(F.size(split), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size(split) - F.size("kept"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(split) - F.size("left"), F.lit(0)).alias("n_removed"),
     )
 
 

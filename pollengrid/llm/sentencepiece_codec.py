@@ -23,6 +23,7 @@ from functools import cache
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -117,10 +118,10 @@ def _vocabulary(model_file: str | None) -> Vocabulary:
     return Vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
-def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, ids, n_tokens) for each row of `documents` (columns doc_id and text). A null text
-    has null ids and no tokens; an empty one has no ids. `model_file` is read where this is
-    called; by default it is the piece model in the folder TOKENIZER_DIR."""
+def encode_documents(documents: DataFrame, model_file: str | None = None, keep_text: bool = False) -> DataFrame:
+    """(doc_id, ids, n_tokens) for each row of `documents` (columns doc_id and text), and its text with
+    `keep_text`. A null text has null ids and no tokens; an empty one has no ids. `model_file` is read
+    where this is called; by default it is the piece model in the folder TOKENIZER_DIR."""
     shared = documents.sparkSession.sparkContext.broadcast(_vocabulary(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,10 +132,12 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
                 part = batch.slice(start, stop - start)
                 if len(known) > 1 << 19:
                     known.clear()
-                yield pa.RecordBatch.from_arrays([part.column(0), _encode_block(part.column(1), vocabulary, known)], ["doc_id", "ids"])
+                texts = [part.column(1)] if keep_text else []
+                yield pa.RecordBatch.from_arrays([part.column(0), _encode_block(part.column(1), vocabulary, known), *texts], ["doc_id", "ids", "text"][: 2 + keep_text])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    encoded = documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, f"doc_id {id_type}, ids array<int>")
+    schema = f"doc_id {id_type}, ids array<int>" + ", text string" * keep_text
+    encoded = documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, schema)
     return encoded.withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0)))
 
 
@@ -171,15 +174,13 @@ def _encode_word(word: str, vocabulary: Vocabulary) -> list[int]:
 
 
 def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
-    """(doc_id, text) from doc_id and ids: the texts that `encode_documents` was given. Null ids
-    give a null text, control ids nothing, and bytes that are no text a replacement mark."""
+    """`encoded` with a column decoded: the texts that `encode_documents` was given. Null ids give a null
+    text, control ids nothing, and bytes that are no text a replacement mark."""
     shared = encoded.sparkSession.sparkContext.broadcast(_vocabulary(model_file))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("string")
+    def decode(ids: pd.Series) -> pd.Series:
         spelled = shared.value.piece_bytes()
-        for batch in batches:
-            texts = [None if not ids.is_valid else b"".join(spelled[ids.values.to_numpy()])[1:].decode(errors="replace") for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+        return ids.map(lambda own: None if own is None else b"".join(spelled[own])[1:].decode(errors="replace"))
 
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {id_type}, text string")
+    return encoded.withColumn("decoded", decode("ids"))
