@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pollengrid.llm.storage import stored
 
-BUCKETS = 2048
+BUCKETS = 8192
 SIZES = (3, 4, 5)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -29,13 +29,13 @@ def path_of(url: Column) -> Column:
 
 
 def _buckets(host: Column, path: Column) -> Column:
-    """Hashed n-grams of `host` and `path`, each bucket once."""
+    """Hashed n-grams of `host` and `path`, each bucket once. All digits count as one."""
 
     def hashed(mark: str, text: Column, size: int) -> Column:
         starts = F.when(F.length(text) >= size, F.sequence(F.lit(1), F.length(text) - size + 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.pmod(F.xxhash64(F.lit(mark), F.substring(text, i, F.lit(size))), F.lit(BUCKETS)).cast("int"))
 
-    parts = (("host", F.concat(F.lit("."), host, F.lit("."))), ("path", path))
+    parts = (("host", F.concat(F.lit("."), host, F.lit("."))), ("path", F.translate(path, "123456789", "0" * 9)))
     return F.array_distinct(F.concat(*(hashed(mark, text, size) for mark, text in parts for size in SIZES)))
 
 
