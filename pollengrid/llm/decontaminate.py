@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollengrid.llm.key_filter import KeyFilter
 from pollengrid.llm.rarity import bucket_counts, bucket_of
 from pollengrid.llm.storage import stored
 from pollengrid.llm.text import blocks, mix, words_of
 
 SEED_WORDS = 3
 COMMON_SHARE = 1000  # a word is common if it makes up more than 1 in this many words
-FILTER_BITS = 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -63,13 +63,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL").distinct()
     items = stored(items.mapInArrow(item_words, f"item_id {item_type}, words array<long>, seeds array<long>"), "items").where(F.size("words") >= SEED_WORDS)
-    # A filter of fixed size tells tasks which trigrams may be seeds of an item; the join decides.
-    slots = items.select(F.explode("seeds").alias("seed")).select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot"))
-    words_of_slots = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
-    filter_bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    filter_bits[np.asarray(words_of_slots["word"], np.int64)] = np.asarray(words_of_slots["bits"], np.int64)
     longest = items.agg(F.coalesce(F.max(F.size("words")), F.lit(0))).first()[0]
-    wanted = spark.sparkContext.broadcast(filter_bits)
+    wanted = spark.sparkContext.broadcast(KeyFilter(items.select(F.explode("seeds").alias("key"))))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,8 +72,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
                 part = batch.slice(start, stop - start)
                 words, offsets = words_of(part.column(1), True)
                 at, found = seeds(words, offsets)
-                slot = (found.view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                hit = (wanted.value[slot >> 6] >> (slot & 63)) & 1 == 1
+                hit = wanted.value.may_have(found)
                 at, found = at[hit], found[hit]
                 if not len(at):
                     continue

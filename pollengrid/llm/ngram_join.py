@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollengrid.llm.components import connected_components
+from pollengrid.llm.key_filter import KeyFilter
 from pollengrid.llm.rarity import bucket_counts, bucket_of
 from pollengrid.llm.storage import stored
 from pollengrid.llm.text import blocks, mix, shingles_of, words_of
@@ -74,19 +75,13 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
                     ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "prefix"],
                 )
 
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in blocks(batch.column(1)):
-                part = batch.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets(part.column(1))], pa.binary())], ["unit", "shingles"])
-
     profiles = stored(texts.mapInArrow(profile, _PROFILE), "profiles")
     set_key = ["n_shingles", "set_a", "set_b"]
     same_prefix = Window.partitionBy("n_shingles", "prefix_key")
     units = (
         profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy(*set_key, "prefix_key")
-        .agg(F.min("doc_id").alias("unit"), F.first("prefix").alias("prefix"))
+        .agg(F.min("doc_id").alias("unit"))
         .withColumn("group", F.min("unit").over(same_prefix))
         .withColumn("members", F.count("*").over(same_prefix))
     )
@@ -96,6 +91,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     by_shingle = Window.partitionBy("shingle")
     shared = (
         units.where("unit = group")
+        .join(profiles.select(F.col("doc_id").alias("unit"), *set_key, "prefix"), ["unit", *set_key])
         .select("group", "members", F.col("n_shingles").cast("int").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
         .withColumn("holders", F.sum("members").over(by_shingle))
         .withColumn("near", F.lag(F.struct("group", "n", "at")).over(by_shingle.orderBy("n", "group")))
@@ -104,8 +100,16 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     )
     shared = stored(shared, "shared-shingles")
     involved = shared.select("group").distinct().join(group_members, "group").select("unit")
-    chosen = texts.join(involved.withColumnRenamed("unit", "doc_id"), "doc_id", "left_semi")
-    set_table = stored(chosen.mapInArrow(whole_sets, "unit long, shingles binary"), "sets")
+    wanted = spark.sparkContext.broadcast(KeyFilter(involved.withColumnRenamed("unit", "key")))
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
+            for start, stop in blocks(chosen.column(1)):
+                part = chosen.slice(start, stop - start)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets(part.column(1))], pa.binary())], ["unit", "shingles"])
+
+    set_table = stored(texts.where("doc_id IS NOT NULL").mapInArrow(whole_sets, "unit long, shingles binary"), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of `pairs` (a, b) whose whole sets reach the threshold."""
