@@ -40,40 +40,43 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     null text stays null and has no lines; rows without a doc_id are left as they are and match
     nothing; rows that repeat a doc_id count as one document at each line that they share."""
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    lines = stored(
+    place = F.struct("doc_id", "line_no")
+    phrases = F.array_distinct(F.transform(F.split("line", _PHRASE_END), lambda p: F.hash(p)))
+    lines = (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.length("line") >= MIN_CHARS)
-        .select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), F.array_distinct(F.transform(F.split("line", _PHRASE_END), lambda p: F.hash(p))).alias("phrases")),
-        "lines",
+        .select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), phrases.alias("phrases"))
+        .withColumn("is_repeat", place > F.min(place).over(Window.partitionBy("line_key")))
     )
-    n = F.size("phrases")
-    prefix = F.slice(F.sort_array(_rarest_first(lines)), F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
+    lines = stored(lines, "lines")
+    repeats, distinct = lines.where("is_repeat"), lines.where("NOT is_repeat").drop("is_repeat")
 
+    n = F.size("phrases")
+    prefix = F.slice(F.sort_array(_rarest_first(distinct)), F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
     by_phrase = Window.partitionBy("phrase")
-    every_row = by_phrase.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    held = lines.select("doc_id", "line_no", "line_key", n.alias("n"), F.posexplode(prefix).alias("at", "phrase"))
-    line = F.struct("doc_id", "line_no", "line_key", "n", "at")
-    shared = held.withColumn("holders", F.count("*").over(every_row)).withColumn("first", F.min(line).over(every_row)).where("holders > 1")
+    held = distinct.select("doc_id", "line_no", n.alias("n"), F.posexplode(prefix).alias("at", "phrase"))
+    first = F.first(F.struct("doc_id", "line_no", "n", "at")).over(by_phrase.orderBy("doc_id", "line_no"))
+    shared = held.withColumn("holders", F.count("*").over(by_phrase)).withColumn("first", first).where("holders > 1")
     shared = stored(shared.drop("holders"), "shared-phrases")
 
-    place = ["doc_id", "line_no", "line_key"]
-    later = shared.where(F.struct("doc_id", "line_no") > F.struct("first.doc_id", "first.line_no"))
-    exact = later.where("line_key = first.line_key").select(*place).distinct()
-    near = later.join(exact, place, "left_anti").where(_may_match("first.n", "first.at", "n", "at", percent))
-    near = near.select(*place, *(F.col(f"first.{c}").alias(f"other_{c}") for c in place)).distinct()
-    settled = stored(exact.unionByName(_verified(near, lines, percent)).distinct(), "settled-lines")
+    line = ["doc_id", "line_no"]
+    other = [f"other_{c}" for c in line]
+    candidates = stored(distinct.join(shared.select(*line).distinct(), line, "left_semi"), "candidate-lines")
+    later = shared.where(place > F.struct("first.doc_id", "first.line_no"))
+    near = later.where(_may_match("first.n", "first.at", "n", "at", percent))
+    near = near.select(*line, *(F.col(f"first.{c}").alias(f"other_{c}") for c in line)).distinct()
+    settled = stored(_verified(near, candidates, percent), "settled-lines")
 
-    open_lines = later.select("phrase", *place, "n", "at").join(settled, place, "left_anti")
-    other = shared.select("phrase", *(F.col(c).alias(f"other_{c}") for c in [*place, "n", "at"]))
+    open_lines = later.select("phrase", *line, "n", "at").join(settled.select(*line), line, "left_anti")
     met = (
-        open_lines.join(other, "phrase")
-        .where(F.struct("other_doc_id", "other_line_no") < F.struct("doc_id", "line_no"))
+        open_lines.join(shared.select("phrase", *(F.col(c).alias(f"other_{c}") for c in [*line, "n", "at"])), "phrase")
+        .where(F.struct(*other) < place)
         .where(_may_match("other_n", "other_at", "n", "at", percent))
-        .select(*place, *(f"other_{c}" for c in place))
+        .select(*line, *other)
         .distinct()
     )
-    removed = settled.unionByName(_verified(met, lines, percent)).distinct()
+    removed = repeats.select(*line, "line_key").unionByName(settled).unionByName(_verified(met, candidates, percent))
     removed = removed.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_key")).alias("removed"))
 
     def stays(line: Column, at: Column) -> Column:
@@ -110,8 +113,7 @@ def _may_match(n: str, at: str, other_n: str, other_at: str, percent: int) -> st
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The lines of `pairs` whose whole phrase set matches that of the other line."""
-    place = ["doc_id", "line_no", "line_key"]
-    other = lines.select(*(F.col(c).alias(f"other_{c}") for c in [*place, "phrases"]))
+    other = lines.select(F.col("doc_id").alias("other_doc_id"), F.col("line_no").alias("other_line_no"), F.col("phrases").alias("other_phrases"))
     both = F.size(F.array_intersect("phrases", "other_phrases"))
-    matched = pairs.join(lines, place).join(other, [f"other_{c}" for c in place])
-    return matched.where(100 * both >= percent * (F.size("phrases") + F.size("other_phrases") - both)).select(*place)
+    matched = pairs.join(lines, ["doc_id", "line_no"]).join(other, ["other_doc_id", "other_line_no"])
+    return matched.where(100 * both >= percent * (F.size("phrases") + F.size("other_phrases") - both)).select("doc_id", "line_no", "line_key").distinct()
