@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pollengrid.sources.session import new_work_dir
 
@@ -10,6 +10,13 @@ from pollengrid.sources.session import new_work_dir
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a new folder under `spark.checkpoint.dir` and read it back. Later
     steps then start from the files, also after an executor is lost."""
+    _free_shuffle_files(df.sparkSession)
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _free_shuffle_files(spark: SparkSession) -> None:
+    """Spark deletes a shuffle's files once the driver's JVM has collected the plan that made them, which
+    can take half an hour. Operators of many steps would fill the executors' disks by then."""
+    spark.sparkContext._jvm.System.gc()
