@@ -60,7 +60,7 @@ def weigh_level(tables: list[tuple[np.ndarray, np.ndarray]], level: int) -> list
         below = np.bincount(parent, weighted, len(node))
         rare_zeros = np.maximum(zeros - np.bincount(parent, child_zeros, len(node)), 0)
         rare_ones = np.maximum(ones - np.bincount(parent, child_ones, len(node)), 0)
-        below += log_kt(rare_zeros, rare_ones)
+        below = below + log_kt(rare_zeros, rare_ones)
         own = log_kt(zeros, ones)
         own_weight[depth] = 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
         weighted = np.logaddexp(own, below) - np.log(2)

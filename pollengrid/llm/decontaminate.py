@@ -22,7 +22,8 @@ from pollengrid.llm.storage import stored
 from pollengrid.llm.text import blocks, mix, words_of
 
 SEED_WORDS = 3
-COMMON_SHARE = 1000  # a word is common if it makes up more than 1 in this many words
+COMMON_SHARE = 1000  # a word is common if it makes up more than 1 in this many words,
+COMMON_TIMES = 100  # and occurs more often than this
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -37,7 +38,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     counts = bucket_counts(texts.select("text"), lambda column: words_of(column, True)[0])
-    is_common = spark.sparkContext.broadcast(counts * COMMON_SHARE > counts.sum())
+    is_common = spark.sparkContext.broadcast(counts > max(counts.sum() / COMMON_SHARE, COMMON_TIMES))
 
     def seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of rare trigrams within documents, and their fingerprints."""

@@ -99,20 +99,18 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         .drop("holders", "members")
     )
     shared = stored(shared, "shared-shingles")
-    involved = shared.select("group").distinct().join(group_members, "group").select("unit")
-    wanted = spark.sparkContext.broadcast(KeyFilter(involved.withColumnRenamed("unit", "key")))
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
-            for start, stop in blocks(chosen.column(1)):
-                part = chosen.slice(start, stop - start)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets(part.column(1))], pa.binary())], ["unit", "shingles"])
-
-    set_table = stored(texts.where("doc_id IS NOT NULL").mapInArrow(whole_sets, "unit long, shingles binary"), "sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of `pairs` (a, b) whose whole sets reach the threshold."""
+        pairs = stored(pairs, "pairs")
+        wanted = spark.sparkContext.broadcast(KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()))
+
+        def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chosen = batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
+                for start, stop in blocks(chosen.column(1)):
+                    part = chosen.slice(start, stop - start)
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets(part.column(1))], pa.binary())], ["unit", "shingles"])
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -126,6 +124,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
                     keep.append(100 * both >= percent * (len(x) + len(y) - both) and both > 0)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+        set_table = stored(texts.where("doc_id IS NOT NULL").mapInArrow(whole_sets, "unit long, shingles binary"), "sets")
         left = set_table.select(F.col("unit").alias("a"), F.col("shingles").alias("set_of_a"))
         right = set_table.select(F.col("unit").alias("b"), F.col("shingles").alias("set_of_b"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "set_of_a", "set_of_b").mapInArrow(compare, "a long, b long")

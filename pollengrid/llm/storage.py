@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pollengrid.sources.session import new_work_dir
@@ -19,4 +21,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def _free_shuffle_files(spark: SparkSession) -> None:
     """Spark deletes a shuffle's files once the driver's JVM has collected the plan that made them, which
     can take half an hour. Operators of many steps would fill the executors' disks by then."""
+    gc.collect()  # Python's handles keep plans alive in the JVM
     spark.sparkContext._jvm.System.gc()
