@@ -192,5 +192,5 @@ def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
 
     table = _seeded_live(spark, root)
     work = new_work_dir(spark, "arrivals")
-    run_stream(spark, root, table, f"{work}/checkpoint", f"{work}/quarantine", glob="grib_messages*.parquet")
+    run_stream(spark, f"{root}/grib_messages*.parquet", table, f"{work}/checkpoint", f"{work}/quarantine")
     return table.current()

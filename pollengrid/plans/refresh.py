@@ -3,6 +3,8 @@ atomic swap of the live forecast."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +40,14 @@ def transform_run(messages: DataFrame, silver_root: str, quarantine_root: str |
         stamp = run.select("run_id").limit(1).collect()
         stamp = stamp[0]["run_id"] if stamp else "none"
     if quarantine_root:
-        G.malformed_messages(run).write.mode("errorifexists").parquet(quarantine_root)
+        # A rerun adds a folder of its own and leaves earlier ones as they are.
+        quarantine_path = f"{quarantine_root}/{stamp}-{uuid.uuid4().hex[:12]}"
+        G.malformed_messages(run).write.parquet(quarantine_path)
     path = write_silver(G.silver_rows(run), silver_root, stamp)
     silver = read_silver(spark, silver_root, stamp)
     out = {"silver": silver, "stats": file_stats(spark, path), "run_id": stamp}
     if quarantine_root:
-        out["quarantine"] = spark.read.parquet(quarantine_root)
+        out["quarantine"] = spark.read.parquet(quarantine_path)
     return out
 
 

@@ -88,49 +88,65 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], partitions: int |
 
 # ---------------------------------------------------------------- CSV extracts
 
+# Backslash, line feed and carriage return, and how CSV files spell them.
+_SPELLED = [("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")]
+_CSV_FORMAT = {
+    "header": True,
+    "nullValue": "\\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def _csv_safe(df: DataFrame) -> DataFrame:
     # Doubles are written through their shortest exact text so that they read back
-    # bit for bit; NaN and infinities keep Spark's spelling.
+    # bit for bit; NaN and infinities keep Spark's spelling. Line breaks in text are
+    # spelled out, so that files can be split at line ends.
     out = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.DoubleType):
             out.append(F.col(f.name).cast("string").alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            text = F.col(f.name)
+            for plain, spelled in _SPELLED:
+                text = F.replace(text, F.lit(plain), F.lit(spelled))
+            out.append(text.alias(f.name))
         else:
             out.append(F.col(f.name))
     return df.select(*out)
 
 
+def _csv_text(name: str) -> Column:
+    """The text that `_csv_safe` spelled."""
+    parts = F.split(F.col(name), r"\\\\")
+    for plain, spelled in _SPELLED[1:]:
+        parts = _replaced(parts, spelled, plain)
+    return F.array_join(parts, "\\").alias(name)
+
+
+def _replaced(parts: Column, old: str, new: str) -> Column:
+    return F.transform(parts, lambda p: F.replace(p, F.lit(old), F.lit(new)))
+
+
 def export_csv(df: DataFrame, path: str, order_by: list[Column] | None = None) -> str:
-    """Write `df` as CSV files with a header line. With `order_by` the files hold
+    r"""Write `df` as CSV files with a header line. With `order_by` the files hold
     the rows in that global order (part files follow the order). Null is written as
-    an empty field and the empty string as a quoted empty field."""
+    `\N` and the empty string as a quoted empty field; backslashes and line breaks in
+    text are written as `\\`, `\n` and `\r`."""
     out = _csv_safe(df)
     if order_by:
         out = out.orderBy(*order_by)
-    (
-        out.write.mode("errorifexists")
-        .option("header", True)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .csv(path)
-    )
+    out.write.mode("errorifexists").options(**_CSV_FORMAT, emptyValue='""').csv(path)
     return path
 
 
 def import_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header using the declared `schema`, failing on any row
-    that does not parse."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    """Read files of `export_csv` using the declared `schema`, text exactly as it was,
+    failing on any row that does not parse."""
+    rows = spark.read.schema(schema).options(**_CSV_FORMAT, emptyValue="", mode="FAILFAST", enforceSchema=False).csv(path)
+    return rows.select(*(_csv_text(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields))
 
 
 # ---------------------------------------------------------------- JDBC

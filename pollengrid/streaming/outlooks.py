@@ -21,24 +21,16 @@ REQUEST_SCHEMA = T.StructType(
 
 
 def outlook_answers(requests: DataFrame, places: DataFrame, forecast: DataFrame, dim: DataFrame,
-                    lateness: str = "7 days", summary: DataFrame | None = None) -> DataFrame:
-    """Streaming answers: outlook requests de-duplicated on request_id within the
-    allowed lateness of event time (a repeat is dropped however late it comes, since
-    anything behind the watermark is dropped too), then answered against static
-    places and forecast (or its precomputed `summary`)."""
-    reqs = (
-        requests.filter(F.col("endpoint") == F.lit(OUTLOOK_ENDPOINT))
-        # Watermarks run on zone-aware timestamps; the cast only serves the watermark.
-        .withColumn("_event_time", F.col("requested_at").cast("timestamp"))
-        .withWatermark("_event_time", lateness)
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .drop("_event_time")
-    )
+                    summary: DataFrame | None = None) -> DataFrame:
+    """Streaming answers: each request_id is answered once, however late it or a repeat
+    of it arrives, against static places and forecast (or its precomputed `summary`).
+    The ids answered so far are the stream's state."""
+    reqs = requests.filter(F.col("endpoint") == F.lit(OUTLOOK_ENDPOINT)).dropDuplicates(["request_id"])
     return place_outlook(reqs, places, forecast, dim, dedupe=False, summary=summary)
 
 
 def answer_outlook_stream(spark: SparkSession, requests_path: str, places: DataFrame, forecast: DataFrame,
-                          dim: DataFrame, out_path: str, checkpoint: str, lateness: str = "7 days",
+                          dim: DataFrame, out_path: str, checkpoint: str,
                           wait: bool = True, glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the answering stream over the Parquet files under the folder
@@ -59,7 +51,7 @@ def answer_outlook_stream(spark: SparkSession, requests_path: str, places: DataF
     static_places = materialize(places)
     summary = materialize(outlook_summary(forecast, dim))
     query = (
-        outlook_answers(stream, static_places, forecast, dim, lateness, summary)
+        outlook_answers(stream, static_places, forecast, dim, summary)
         .writeStream.format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)

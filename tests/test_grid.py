@@ -4,7 +4,7 @@ from pollengrid.model import MESSAGE_SCHEMA
 from pollengrid.operators import grid
 
 
-def _msg(no, lats, lons, values, species="Alnus", lead=0, source="bronze/pollen_20260329_101817_t000.grib"):
+def _msg(no, lats, lons, values, species="Alnus", lead=0, source="bronze/run_20260329_101817_t000.grib"):
     return (source, no, species, 20260329, 0, lead, lats, lons, values, dt.datetime(2026, 3, 29, 10, 18, 17))
 
 
@@ -44,8 +44,8 @@ def test_stored_copies_count_once_in_silver_but_twice_in_union(spark):
 
 
 def test_newest_stamp_is_landing_time_not_run(spark):
-    old_run_late = _msg(1, [1.0], [2.0], [3.0], source="bronze/pollen_20260330_153652_t000.grib")
-    new_run = ("bronze/pollen_20260330_100952_t000.grib", 1, "Alnus", 20260330, 0, 0, [1.0], [2.0], [3.0],
+    old_run_late = _msg(1, [1.0], [2.0], [3.0], source="bronze/run_20260330_153652_t000.grib")
+    new_run = ("bronze/run_20260330_100952_t000.grib", 1, "Alnus", 20260330, 0, 0, [1.0], [2.0], [3.0],
                dt.datetime(2026, 3, 30, 10, 9, 52))
     df = spark.createDataFrame([old_run_late, new_run], MESSAGE_SCHEMA)
     row = grid.latest_run(df).collect()[0]

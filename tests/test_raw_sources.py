@@ -29,7 +29,7 @@ def test_grid_files_with_a_custom_decoder(spark, scratch):
         {"constituent_type": "64002", "date": 20260329, "hour": 0, "forecast_time": 1,
          "lats": [60.1], "lons": [24.1], "values": [float("nan")]},
     ]
-    with open(os.path.join(folder, "pollen_20260329_101817_t000.grib"), "w") as fh:
+    with open(os.path.join(folder, "run_20260329_101817_t000.grib"), "w") as fh:
         fh.write("\n".join(json.dumps(m) for m in msgs))
 
     def decode(name, content):
@@ -38,6 +38,6 @@ def test_grid_files_with_a_custom_decoder(spark, scratch):
 
     rows = read_grid_files(spark, folder, decode=decode, prefix="bronze/").orderBy("message_no").collect()
     assert [r["message_no"] for r in rows] == [1, 2]
-    assert rows[0]["source_file"] == "bronze/pollen_20260329_101817_t000.grib"
+    assert rows[0]["source_file"] == "bronze/run_20260329_101817_t000.grib"
     assert rows[0]["values"] == [1.0, None] and rows[1]["values"][0] != rows[1]["values"][0]
     assert rows[0]["landed_at"] is not None

@@ -21,7 +21,7 @@ def _run_messages(stamp, date, n_cells=200, bad=False):
             vals = [float(i % 7) for i in range(n_cells)]
             if bad and no == 3:
                 vals[5] = float("nan")
-            rows.append((f"bronze/pollen_{stamp}_t000.grib", no, s, date, 0, lead, lats, lons, vals, landed))
+            rows.append((f"bronze/run_{stamp}_t000.grib", no, s, date, 0, lead, lats, lons, vals, landed))
     return rows
 
 
@@ -146,7 +146,7 @@ def test_messages_without_a_landing_stamp_publish_nothing(spark, scratch):
 
     good = _run_messages("20260329_101817", 20260329)
     # Made-up messages from a file whose name carries no landing stamp.
-    stray = [("bronze/pollen_latest.grib", *r[1:]) for r in _run_messages("20260330_101817", 20260330)]
+    stray = [("bronze/run_latest.grib", *r[1:]) for r in _run_messages("20260330_101817", 20260330)]
     table = live_table(spark, f"{scratch}/live")
     seed_live(table, spark.createDataFrame([], FORECAST_SCHEMA))
     _handle_batch(table, f"{scratch}/quarantine")(spark.createDataFrame(good + stray, MESSAGE_SCHEMA), 0)
