@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollengrid.llm.storage import stored
+from pollengrid.llm.storage import WorkTables, stored
 
 MIN_CHARS = 25
 _BUCKETS = 1 << 16
@@ -40,33 +40,38 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     null text stays null and has no lines; rows without a doc_id are left as they are and match
     nothing; rows that repeat a doc_id count as one document at each line that they share."""
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    place = F.struct("doc_id", "line_no")
+    tables = WorkTables()
+    line, other = ["doc_id", "line_no"], ["other_doc_id", "other_line_no"]
+    place = F.struct(*line)
     phrases = F.array_distinct(F.transform(F.split("line", _PHRASE_END), lambda p: F.hash(p)))
-    lines = (
+    split_lines = (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.length("line") >= MIN_CHARS)
-        .select("doc_id", "line_no", F.xxhash64("line").alias("line_key"), phrases.alias("phrases"))
-        .withColumn("is_repeat", place > F.min(place).over(Window.partitionBy("line_key")))
+        .withColumn("line_key", F.xxhash64("line"))
+    )
+    copied = split_lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    lines = (
+        split_lines.select(*line, "line_key", phrases.alias("phrases"))
+        .join(copied.select("line_key", "first"), "line_key", "left")
+        .select(*line, "line_key", "phrases", F.coalesce(place > F.col("first"), F.lit(False)).alias("is_repeat"))
     )
-    lines = stored(lines, "lines")
-    repeats, distinct = lines.where("is_repeat"), lines.where("NOT is_repeat").drop("is_repeat")
+    lines = tables.stored(lines, "lines")
+    distinct = lines.where("NOT is_repeat").drop("is_repeat")
 
     n = F.size("phrases")
     prefix = F.slice(F.sort_array(_rarest_first(distinct)), F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
-    by_phrase = Window.partitionBy("phrase")
-    held = distinct.select("doc_id", "line_no", n.alias("n"), F.posexplode(prefix).alias("at", "phrase"))
-    first = F.first(F.struct("doc_id", "line_no", "n", "at")).over(by_phrase.orderBy("doc_id", "line_no"))
-    shared = held.withColumn("holders", F.count("*").over(by_phrase)).withColumn("first", first).where("holders > 1")
-    shared = stored(shared.drop("holders"), "shared-phrases")
-
-    line = ["doc_id", "line_no"]
-    other = [f"other_{c}" for c in line]
-    candidates = stored(distinct.join(shared.select(*line).distinct(), line, "left_semi"), "candidate-lines")
+    held = distinct.select(*line, n.alias("n"), F.posexplode(prefix).alias("at", "phrase"))
+    holders = held.groupBy("phrase").agg(F.min(F.struct(*line, "n", "at")).alias("first"), F.count("*").alias("times"))
+    shared = tables.stored(held.join(holders.where("times > 1").drop("times"), "phrase"), "shared-phrases")
+    candidates = tables.stored(distinct.join(shared.select(*line).distinct(), line, "left_semi"), "candidate-lines")
+    repeats = tables.stored(lines.where("is_repeat").select(*line, "line_key"), "repeated-lines")
+    tables.drop(lines)
+
     later = shared.where(place > F.struct("first.doc_id", "first.line_no"))
     near = later.where(_may_match("first.n", "first.at", "n", "at", percent))
     near = near.select(*line, *(F.col(f"first.{c}").alias(f"other_{c}") for c in line)).distinct()
-    settled = stored(_verified(near, candidates, percent), "settled-lines")
+    settled = tables.stored(_verified(near, candidates, percent), "settled-lines")
 
     open_lines = later.select("phrase", *line, "n", "at").join(settled.select(*line), line, "left_anti")
     met = (
@@ -76,15 +81,17 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
         .select(*line, *other)
         .distinct()
     )
-    removed = repeats.select(*line, "line_key").unionByName(settled).unionByName(_verified(met, candidates, percent))
-    removed = removed.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_key")).alias("removed"))
+    removed = repeats.unionByName(settled).unionByName(_verified(met, candidates, percent))
+    removed = stored(removed.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_key")).alias("removed")), "removed-lines")
+    tables.drop(shared, candidates, repeats, settled)
 
     def stays(line: Column, at: Column) -> Column:
         return ~F.array_contains("removed", F.struct(at.alias("line_no"), F.xxhash64(line).alias("line_key")))
 
     split = F.split("text", "\n")
-    row = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"))
-    joined = row.join(removed, "doc_id", "left").withColumn("left", F.when(F.col("removed").isNotNull(), F.filter(split, stays)))
+    others = F.struct(*(F.col(f"`{c}`") for c in keep if c != "text"), F.lit(None).alias("_"))
+    joined = documents.select("doc_id", F.col("text").cast("string").alias("text"), others.alias("row")).join(removed, "doc_id", "left")
+    joined = joined.withColumn("left", F.when(F.col("removed").isNotNull(), F.filter(split, stays)))
     text = F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")).alias("text")
     return joined.select(
         *(text if c == "text" else F.col(f"row.`{c}`") for c in keep),

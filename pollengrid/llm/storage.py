@@ -12,8 +12,34 @@ from pollengrid.sources.session import new_work_dir
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` to a new folder under `spark.checkpoint.dir` and read it back. Later
     steps then start from the files, also after an executor is lost."""
+    return _written(df, new_work_dir(df.sparkSession, purpose))
+
+
+class WorkTables:
+    """The intermediate tables of one operator call. Those that no later step reads can be dropped
+    early, so that an operator of many steps needs disk for a few of them at a time."""
+
+    def __init__(self) -> None:
+        self._paths: list[tuple[DataFrame, str]] = []
+
+    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Like the function `stored`, for a table that `drop` may remove."""
+        path = new_work_dir(df.sparkSession, purpose)
+        table = _written(df, path)
+        self._paths.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object wrote. Whatever was derived from them must have been stored."""
+        for table, path in [p for p in self._paths if any(p[0] is t for t in tables)]:
+            jvm = table.sparkSession.sparkContext._jvm
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        self._paths = [p for p in self._paths if not any(p[0] is t for t in tables)]
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     _free_shuffle_files(df.sparkSession)
-    path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
