@@ -9,7 +9,8 @@ line of a match goes.
 Tokens are short phrases: a line is cut at the blanks after words that end in s, d, n or a
 punctuation mark, which gives about three words a phrase. The cuts depend on nearby
 text only, so an edit changes one or two phrases and leaves the others alike. Phrases are far
-rarer than words, and there are fewer of them than of overlapping word shingles.
+rarer than words, and there are fewer of them than of overlapping word shingles. Counts single
+out the common phrases; among the others the longer one is taken to be rarer.
 
 Repeated lines come in families of thousands, so pairs within a family are never listed:
 each line is first compared with the earliest line that shares a token, and only lines that
@@ -28,6 +29,7 @@ from pollengrid.llm.storage import WorkTables, stored
 MIN_CHARS = 25
 _BUCKETS = 1 << 16
 _PHRASE_END = "(?<=[sdn.,;:!?]) "
+_SKETCH = "aggregate(phrases, 0L, (bits, phrase) -> bits ^ shiftleft(1L, phrase & 63))"
 
 
 def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
@@ -43,47 +45,54 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     tables = WorkTables()
     line, other = ["doc_id", "line_no"], ["other_doc_id", "other_line_no"]
     place = F.struct(*line)
-    phrases = F.array_distinct(F.transform(F.split("line", _PHRASE_END), lambda p: F.hash(p)))
     split_lines = (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.length("line") >= MIN_CHARS)
-        .withColumn("line_key", F.xxhash64("line"))
+        .select(*line, F.xxhash64("line").alias("line_key"), F.array_distinct(F.transform(F.split("line", _PHRASE_END), _token)).alias("phrases"))
     )
+    split_lines = tables.stored(split_lines, "split-lines")
     copied = split_lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     lines = (
-        split_lines.select(*line, "line_key", phrases.alias("phrases"))
-        .join(copied.select("line_key", "first"), "line_key", "left")
+        split_lines.join(copied.select("line_key", "first"), "line_key", "left")
         .select(*line, "line_key", "phrases", F.coalesce(place > F.col("first"), F.lit(False)).alias("is_repeat"))
     )
     lines = tables.stored(lines, "lines")
-    distinct = lines.where("NOT is_repeat").drop("is_repeat")
+    tables.drop(split_lines)
+    repeats, distinct = lines.where("is_repeat").select(*line, "line_key"), lines.where("NOT is_repeat").drop("is_repeat")
 
     n = F.size("phrases")
     prefix = F.slice(F.sort_array(_rarest_first(distinct)), F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
-    held = distinct.select(*line, n.alias("n"), F.posexplode(prefix).alias("at", "phrase"))
-    holders = held.groupBy("phrase").agg(F.min(F.struct(*line, "n", "at")).alias("first"), F.count("*").alias("times"))
+    facts = ["n", "at", "sketch"]
+    held = distinct.select(*line, n.alias("n"), F.expr(_SKETCH).alias("sketch"), F.posexplode(prefix).alias("at", "phrase"))
+    holders = held.groupBy("phrase").agg(F.min(F.struct(*line, *facts)).alias("first"), F.count("*").alias("times"))
     shared = tables.stored(held.join(holders.where("times > 1").drop("times"), "phrase"), "shared-phrases")
-    candidates = tables.stored(distinct.join(shared.select(*line).distinct(), line, "left_semi"), "candidate-lines")
-    repeats = tables.stored(lines.where("is_repeat").select(*line, "line_key"), "repeated-lines")
-    tables.drop(lines)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The lines of `pairs` whose whole phrase set matches that of the other line."""
+        pairs = tables.stored(pairs.distinct(), "line-pairs")
+        ends = pairs.select(*line).unionByName(pairs.select(*(F.col(f"other_{c}").alias(c) for c in line))).distinct()
+        sets = tables.stored(distinct.join(ends, line, "left_semi"), "candidate-lines")
+        others = sets.select(*(F.col(c).alias(f"other_{c}") for c in [*line, "phrases"]))
+        both = F.size(F.array_intersect("phrases", "other_phrases"))
+        matched = pairs.join(sets, line).join(others, other)
+        matched = matched.where(100 * both >= percent * (F.size("phrases") + F.size("other_phrases") - both))
+        return tables.stored(matched.select(*line, "line_key").distinct(), "matched-lines")
 
     later = shared.where(place > F.struct("first.doc_id", "first.line_no"))
-    near = later.where(_may_match("first.n", "first.at", "n", "at", percent))
-    near = near.select(*line, *(F.col(f"first.{c}").alias(f"other_{c}") for c in line)).distinct()
-    settled = tables.stored(_verified(near, candidates, percent), "settled-lines")
+    near = later.select("phrase", *line, *facts, *(F.col(f"first.{c}").alias(f"other_{c}") for c in [*line, *facts]))
+    settled = verified(near.where(_may_match(percent)).select(*line, *other))
 
-    open_lines = later.select("phrase", *line, "n", "at").join(settled.select(*line), line, "left_anti")
+    open_lines = later.select("phrase", *line, *facts).join(settled.select(*line), line, "left_anti")
     met = (
-        open_lines.join(shared.select("phrase", *(F.col(c).alias(f"other_{c}") for c in [*line, "n", "at"])), "phrase")
+        open_lines.join(shared.select("phrase", *(F.col(c).alias(f"other_{c}") for c in [*line, *facts])), "phrase")
         .where(F.struct(*other) < place)
-        .where(_may_match("other_n", "other_at", "n", "at", percent))
+        .where(_may_match(percent))
         .select(*line, *other)
-        .distinct()
     )
-    removed = repeats.unionByName(settled).unionByName(_verified(met, candidates, percent))
+    removed = repeats.unionByName(settled).unionByName(verified(met))
     removed = stored(removed.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_key")).alias("removed")), "removed-lines")
-    tables.drop(shared, candidates, repeats, settled)
+    tables.drop_all()
 
     def stays(line: Column, at: Column) -> Column:
         return ~F.array_contains("removed", F.struct(at.alias("line_no"), F.xxhash64(line).alias("line_key")))
@@ -100,27 +109,30 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     )
 
 
+def _token(phrase: Column) -> Column:
+    """A phrase as a number: 28 bits of its hash under 3 bits that are smaller the longer it is."""
+    shortness = 7 - F.least(F.lit(7), F.floor(F.length(phrase) / 6).cast("int"))
+    return F.shiftleft(shortness, 28).bitwiseOR(F.hash(phrase).bitwiseAND((1 << 28) - 1))
+
+
 def _rarest_first(lines: DataFrame) -> Column:
-    """A line's phrases as numbers that sort by rarity. Occurrences are counted in a fixed
-    number of buckets over all lines, on a scale of doublings."""
+    """A line's phrases as numbers that sort by rarity: common phrases last, by doublings of their
+    count, and longer ones first. Occurrences are counted in a fixed number of buckets over all lines;
+    a phrase is common if its bucket holds more than twice the average."""
     bucket = F.expr(f"pmod(phrase, {_BUCKETS})")
     counts = lines.select(F.explode("phrases").alias("phrase")).groupBy(bucket.alias("bucket")).count().collect()
+    usual = 2 * sum(row["count"] for row in counts) // _BUCKETS + 1
     steps = ["0"] * _BUCKETS
     for row in counts:
-        steps[row["bucket"]] = str(row["count"].bit_length())
+        steps[row["bucket"]] = str((row["count"] // usual).bit_length())
     table = F.split(F.lit(",".join(steps)), ",").cast("array<long>")
-    return F.transform("phrases", lambda p: F.shiftleft(F.get(table, F.pmod(p, F.lit(_BUCKETS))), 32) + p.cast("long") + (1 << 31))
-
-
-def _may_match(n: str, at: str, other_n: str, other_at: str, percent: int) -> str:
-    """Length filter, and position filter: the tokens from the shared one on must suffice."""
-    room = f"(least({n} - {at}, {other_n} - {other_at}) + least({at}, {other_at}))"
-    return f"100 * least({n}, {other_n}) >= {percent} * greatest({n}, {other_n}) AND {100 + percent} * {room} >= {percent} * ({n} + {other_n})"
+    return F.transform("phrases", lambda p: F.shiftleft(F.get(table, F.pmod(p, F.lit(_BUCKETS))), 32) + p.cast("long"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The lines of `pairs` whose whole phrase set matches that of the other line."""
-    other = lines.select(F.col("doc_id").alias("other_doc_id"), F.col("line_no").alias("other_line_no"), F.col("phrases").alias("other_phrases"))
-    both = F.size(F.array_intersect("phrases", "other_phrases"))
-    matched = pairs.join(lines, ["doc_id", "line_no"]).join(other, ["other_doc_id", "other_line_no"])
-    return matched.where(100 * both >= percent * (F.size("phrases") + F.size("other_phrases") - both)).select("doc_id", "line_no", "line_key").distinct()
+def _may_match(percent: int) -> str:
+    """Filters on pairs of lines. Length: the smaller set must suffice. Position: so must the tokens from the
+    shared one on. Sketch: each bit that differs stands for a phrase that only one line has."""
+    room = "(least(n - at, other_n - other_at) + least(at, other_at))"
+    return f"""100 * least(n, other_n) >= {percent} * greatest(n, other_n)
+        AND {100 + percent} * {room} >= {percent} * (n + other_n)
+        AND {100 + percent} * bit_count(sketch ^ other_sketch) <= {100 - percent} * (n + other_n)"""

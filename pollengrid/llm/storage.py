@@ -37,6 +37,9 @@ class WorkTables:
             folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
         self._paths = [p for p in self._paths if not any(p[0] is t for t in tables)]
 
+    def drop_all(self) -> None:
+        self.drop(*(table for table, _ in self._paths))
+
 
 def _written(df: DataFrame, path: str) -> DataFrame:
     _free_shuffle_files(df.sparkSession)
