@@ -7,8 +7,9 @@ Grouped prefix join. Shingles are ordered by how rare they are in the corpus. Tw
 that link must share one of their first few shingles in that order (the prefix), so only
 those are joined. Equal sets are handled as one, sets with the same prefix and size form
 one group, and groups, not documents, meet in the join. Pairs of groups are filtered by
-size and by the position of the shared shingle, then expanded to their members, whose whole
-sets are compared exactly.
+size and by the position of the shared shingle, then expanded to their members. Small sketches
+of the members' sets rule out most pairs that differ too much; the whole sets of the others are
+compared exactly.
 
 Large families of near copies would make every pair of their members a candidate. Since
 only reachability is asked for, a first round compares each group with the one neighbour
@@ -28,10 +29,10 @@ from pyspark.sql import functions as F
 from pollengrid.llm.components import connected_components
 from pollengrid.llm.key_filter import KeyFilter
 from pollengrid.llm.rarity import bucket_counts, bucket_of
-from pollengrid.llm.storage import stored
+from pollengrid.llm.storage import WorkTables, stored
 from pollengrid.llm.text import blocks, mix, shingles_of, words_of
 
-_PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, prefix_key long, prefix array<long>"
+_PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, prefix_key long, sketch binary, prefix array<long>"
 
 
 def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -42,6 +43,7 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     than `shingle_words` words is one shingle; one without words, or a null text, has none and
     links with nothing. Rows without a doc_id link with nothing and have no component."""
     spark = documents.sparkSession
+    tables = WorkTables()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
     def fingerprints(column: pa.Array) -> np.ndarray:
@@ -60,22 +62,23 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         for batch in batches:
             for start, stop in blocks(batch.column(1)):
                 part = batch.slice(start, stop - start)
-                sizes, keys, prefixes = [], [], []
+                sizes, keys, sketches, prefixes = [], [], [], []
                 for own in sets(part.column(1)):
                     n = len(own)
                     prefix = own[: n - -(-n * percent // 100) + 1] if n else own
                     mixed = mix(own)
                     sizes.append(n)
                     keys.append((mixed.sum(), mix(mixed ^ np.uint64(0x5851F42D4C957F2D)).sum(), mix(prefix).sum()))
+                    sketches.append(_sketch(own))
                     prefixes.append(prefix.view(np.int64))
                 keyed = np.array(keys, np.uint64).view(np.int64).reshape(-1, 3)
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(sizes, pa.int64()), *(pa.array(keyed[:, k].copy()) for k in range(3)), pa.ListArray.from_arrays(ends, np.concatenate(prefixes))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "prefix"],
+                    [part.column(0), pa.array(sizes, pa.int64()), *(pa.array(keyed[:, k].copy()) for k in range(3)), pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(prefixes))],
+                    ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "sketch", "prefix"],
                 )
 
-    profiles = stored(texts.mapInArrow(profile, _PROFILE), "profiles")
+    profiles = tables.stored(texts.mapInArrow(profile, _PROFILE), "prefixes")
     set_key = ["n_shingles", "set_a", "set_b"]
     same_prefix = Window.partitionBy("n_shingles", "prefix_key")
     units = (
@@ -98,36 +101,46 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         .where("holders > 1")
         .drop("holders", "members")
     )
-    shared = stored(shared, "shared-shingles")
+    shared = tables.stored(shared, "shared-shingles")
+    prefixes, profiles = profiles, stored(profiles.drop("prefix_key", "prefix"), "profiles")
+    tables.drop(prefixes)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Those of `pairs` (a, b) whose whole sets reach the threshold."""
-        pairs = stored(pairs, "pairs")
-        wanted = spark.sparkContext.broadcast(KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()))
 
-        def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def with_both(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+            for end in ("a", "b"):
+                pairs = pairs.join(facts.toDF(end, f"of_{end}"), end)
+            return pairs.select("a", "b", "of_a", "of_b")
+
+        def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                chosen = batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
-                for start, stop in blocks(chosen.column(1)):
-                    part = chosen.slice(start, stop - start)
-                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array([s.tobytes() for s in sets(part.column(1))], pa.binary())], ["unit", "shingles"])
+                sizes = batch.column(2).field("n_shingles").to_numpy() + batch.column(3).field("n_shingles").to_numpy()
+                least = [_least_difference(x.as_buffer(), y.as_buffer()) for x, y in zip(batch.column(2).field("sketch"), batch.column(3).field("sketch"))]
+                may_reach = (100 + percent) * np.array(least, np.int64) <= (100 - percent) * sizes
+                yield batch.select(["a", "b"]).filter(pa.array(may_reach))
+
+        def involved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(wanted.value.may_have(batch.column(0).to_numpy())))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                keep = []
-                for left, right in zip(batch.column(2), batch.column(3)):
-                    x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                    if len(x) > len(y):
-                        x, y = y, x
-                    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                    both = int(np.count_nonzero(y[at] == x)) if len(x) else 0
-                    keep.append(100 * both >= percent * (len(x) + len(y) - both) and both > 0)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-        set_table = stored(texts.where("doc_id IS NOT NULL").mapInArrow(whole_sets, "unit long, shingles binary"), "sets")
-        left = set_table.select(F.col("unit").alias("a"), F.col("shingles").alias("set_of_a"))
-        right = set_table.select(F.col("unit").alias("b"), F.col("shingles").alias("set_of_b"))
-        return pairs.join(left, "a").join(right, "b").select("a", "b", "set_of_a", "set_of_b").mapInArrow(compare, "a long, b long")
+                for start, stop in blocks(batch.column(2)):
+                    part = batch.slice(start, stop - start)
+                    keep = []
+                    for x, y in zip(sets(part.column(2)), sets(part.column(3))):
+                        both = len(np.intersect1d(x, y, assume_unique=True))
+                        keep.append(100 * both >= percent * (len(x) + len(y) - both) and both > 0)
+                    yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+        sketches = profiles.where("doc_id IS NOT NULL").select("doc_id", F.struct("n_shingles", "sketch"))
+        pairs = tables.stored(with_both(pairs, sketches).mapInArrow(alike, "a long, b long").distinct(), "pairs")
+        wanted = spark.sparkContext.broadcast(KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()))
+        members = tables.stored(texts.where("doc_id IS NOT NULL").mapInArrow(involved, "doc_id long, text string"), "members")
+        links = stored(with_both(pairs, members).mapInArrow(compare, "a long, b long"), "links")
+        tables.drop(pairs, members)
+        return links
 
     def may_link(small_n: str, small_at: str, large_n: str, large_at: str) -> str:
         """Size and position filter: the shingles still to come must suffice."""
@@ -143,14 +156,15 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         .agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     )
     to_group = group_members.where("unit <> group").select(F.col("unit").alias("a"), F.col("group").alias("b"))
-    first_links = stored(verified(neighbours.unionByName(to_group)), "links")
+    first_links = verified(neighbours.unionByName(to_group))
     reached = connected_components(first_links).withColumnRenamed("id", "unit")
 
     held = shared.select("shingle", "group", "n", "at").join(group_members, "group").join(reached, "unit", "left")
     held = held.select("shingle", "unit", "n", "at", F.coalesce("component", "unit").alias("component"))
     parts = held.groupBy("shingle", "component").count().groupBy("shingle")
     split = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    held = stored(held.join(split.select("shingle", "main"), "shingle"), "open-shingles")
+    held = tables.stored(held.join(split.select("shingle", "main"), "shingle"), "open-shingles")
+    tables.drop(shared)
     apart = held.where("component <> main").select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("unit", "n", "at", "component")))
     open_pairs = (
         apart.join(held, "shingle")
@@ -159,7 +173,8 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
         .select(F.greatest("unit", "other_unit").alias("a"), F.least("unit", "other_unit").alias("b"))
         .distinct()
     )
-    second_links = stored(verified(open_pairs), "links")
+    second_links = verified(open_pairs)
+    tables.drop(held)
     found = connected_components(first_links.unionByName(second_links))
 
     unit_components = units.join(found.withColumnRenamed("id", "unit"), "unit", "left").select(*set_key, F.coalesce("component", "unit").alias("component_id"))
@@ -169,3 +184,19 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
 def _rank(counts: np.ndarray) -> np.ndarray:
     """Occurrences on a logarithmic scale of 0 to 255, an eighth of a doubling a step."""
     return np.minimum(8 * np.log2(counts + 1.0), 255).astype(np.uint64)
+
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """One bit a slot: whether an odd number of the set's shingles fall into it. There are two to four slots a shingle."""
+    slots = max(64, 1 << int(2 * len(shingles)).bit_length())
+    at = (shingles >> np.uint64(20)).astype(np.int64) & (slots - 1)
+    return np.packbits(np.bincount(at, minlength=slots) & 1, bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """The least number of shingles that only one of two sets has, by their sketches. The larger sketch is folded
+    to the size of the smaller one."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
