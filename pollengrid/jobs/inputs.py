@@ -10,9 +10,6 @@ from pollengrid.sources.session import bounded_broadcast, read_table
 
 # "Now" of jobs whose answer depends on a reference time (offset labels, load stamps).
 NOW = M.DEFAULT_NOW
-# Zones are a dimension (the tz database has about 600 names); a gazetteer with more
-# distinct zone strings than this is treated as broken rather than expanded.
-MAX_ZONES = 10_000
 # Named report points are few; more than this is not broadcast.
 MAX_WATCH_POINTS = 100_000
 

@@ -108,20 +108,18 @@ def silver_rows(messages: DataFrame, dedupe: bool = True) -> DataFrame:
 def select_forecast(messages: DataFrame, run_date: Column | int | None = None, hour: int = 0,
                     species=SPECIES_KEYS, leads=LEADS, box: Box = FORECAST_BOX) -> DataFrame:
     """Flattened rows of one day's run at `hour`, the given species and lead range,
-    inside `box`. Header predicates run before the arrays are unnested; the box test
-    runs on the raw double coordinates. `run_date` defaults to the greatest date."""
-    m = distinct_messages(messages)
+    inside `box`. Header predicates reach the scan, so only the chosen messages' arrays are
+    read and shuffled; the box test runs on the raw double coordinates. `run_date` defaults to the
+    greatest date, which is looked up first."""
     if run_date is None:
-        newest = messages.agg(F.max("date").alias("_run_date"))
-        m = m.join(F.broadcast(newest), F.col("date") == F.col("_run_date")).drop("_run_date")
-    else:
-        m = m.filter(F.col("date") == (run_date if isinstance(run_date, Column) else F.lit(run_date)))
-    m = m.filter(
-        (F.col("hour") == F.lit(hour))
+        run_date = messages.agg(F.max("date")).first()[0]
+    m = messages.filter(
+        (F.col("date") == (run_date if isinstance(run_date, Column) else F.lit(run_date)))
+        & (F.col("hour") == F.lit(hour))
         & F.col("constituent_type").isin(list(species))
         & F.col("forecast_time").between(F.lit(leads[0]), F.lit(leads[1]))
     )
-    flat = flatten(m)
+    flat = flatten(distinct_messages(m))
     return flat.filter(box.contains(F.col("lat"), F.col("lon")))
 
 

@@ -156,11 +156,10 @@ def ordered_samples(samples: DataFrame) -> DataFrame:
     )
 
 
-def zone_times(zones: list, times: DataFrame, zone_col: str = "timezone") -> DataFrame:
-    """Local wall time of every instant in each of `zones` (null, empty or unknown
-    zones give the UTC time). `zones` is a short list of zone names, the tz
-    dimension, attached to every instant as a literal array."""
-    z = F.explode(F.array(*[F.lit(v).cast("string") for v in zones]))
-    return times.select(z.alias(zone_col), "valid_time").select(
+def zone_times(zones: DataFrame, times: DataFrame, zone_col: str = "timezone") -> DataFrame:
+    """Local wall time of every instant of `times` in every zone of `zones` (null, empty or
+    unknown zones give the UTC time). Both are dimensions of distinct rows; the result is their
+    product by definition."""
+    return zones.select(zone_col).crossJoin(times.select("valid_time")).select(
         zone_col, "valid_time", local_time(F.col("valid_time"), F.col(zone_col)).alias("local_time")
     )

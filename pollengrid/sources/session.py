@@ -46,12 +46,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     the check reads little."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def bounded_values(df: DataFrame, col: str, max_values: int) -> list:
-    """The distinct values of a dimension-sized column as a Python list, refusing a
-    column with more than `max_values` distinct values."""
-    rows = df.select(col).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; not a dimension")
-    return [r[col] for r in rows]

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pollengrid.jobs import messages
 from pollengrid.model import COORD, species_dimension
 from pollengrid.operators import geo
 from pollengrid.operators import series as S
@@ -68,3 +69,9 @@ def test_top_per_key_trims_each_group_before_the_shuffle(spark):
         groups.setdefault(0 if i % 10 < 8 else i % 3, []).append(i)
     expected = {(k, n + 1): v for k, vs in groups.items() for n, v in enumerate(sorted(vs, reverse=True)[:5])}
     assert got == expected
+
+
+def test_chosen_day_is_filtered_at_the_scan(spark, data_dir):
+    df = messages.request_subset(spark, f"{data_dir}/sf0.001")
+    pushed = next(line for line in _plan(df).splitlines() if "PushedFilters" in line)
+    assert "EqualTo(date" in pushed and "EqualTo(hour" in pushed

@@ -72,3 +72,10 @@ def test_statuses_of_unanswerable_requests(spark):
     elsewhere = _places(spark, lat=Decimal("61.000000"))
     got = {r["request_id"]: r["status"] for r in place_outlook(reqs, elsewhere, fc, species_dimension(spark)).collect()}
     assert got == {1: "missing_name", 2: "not_found", 3: "no_data"}
+
+
+def test_zone_times_takes_any_number_of_zones(spark):
+    zones = spark.range(10_001).selectExpr("concat('Nowhere/', id) AS timezone").union(spark.sql("SELECT 'Europe/Paris'"))
+    times = spark.sql("SELECT timestamp_ntz'2024-01-05 12:00:00' AS valid_time")
+    hours = S.zone_times(zones, times).selectExpr("hour(local_time) AS hour").groupBy("hour").count().collect()
+    assert {r["hour"]: r["count"] for r in hours} == {12: 10_001, 13: 1}
