@@ -29,7 +29,7 @@ from pollengrid.llm.storage import WorkTables, stored
 MIN_CHARS = 25
 _BUCKETS = 1 << 16
 _PHRASE_END = "(?<=[sdn.,;:!?]) "
-_SKETCH = "aggregate(phrases, 0L, (bits, phrase) -> bits ^ shiftleft(1L, phrase & 63))"
+_SKETCH = "aggregate(phrases, 0L, (bits, phrase) -> bits ^ shiftleft(1L, cast(phrase & 63 as int)))"
 
 
 def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
@@ -110,14 +110,15 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
 
 
 def _token(phrase: Column) -> Column:
-    """A phrase as a number: 28 bits of its hash under 3 bits that are smaller the longer it is."""
-    shortness = 7 - F.least(F.lit(7), F.floor(F.length(phrase) / 6).cast("int"))
-    return F.shiftleft(shortness, 28).bitwiseOR(F.hash(phrase).bitwiseAND((1 << 28) - 1))
+    """A phrase as a 64-bit number, by which lines are verified: 61 bits of its hash under 3 bits that are
+    smaller the longer it is."""
+    shortness = 7 - F.least(F.lit(7), F.floor(F.length(phrase) / 6).cast("long"))
+    return F.shiftleft(shortness, 61).bitwiseOR(F.shiftrightunsigned(F.xxhash64(phrase), 3))
 
 
 def _rarest_first(lines: DataFrame) -> Column:
     """A line's phrases as numbers that sort by rarity: common phrases last, by doublings of their
-    count, and longer ones first. Occurrences are counted in a fixed number of buckets over all lines;
+    count, and longer ones first. The numbers serve to find pairs only: they hold 58 bits of a phrase. Occurrences are counted in a fixed number of buckets over all lines;
     a phrase is common if its bucket holds more than twice the average."""
     bucket = F.expr(f"pmod(phrase, {_BUCKETS})")
     counts = lines.select(F.explode("phrases").alias("phrase")).groupBy(bucket.alias("bucket")).count().collect()
@@ -126,7 +127,7 @@ def _rarest_first(lines: DataFrame) -> Column:
     for row in counts:
         steps[row["bucket"]] = str((row["count"] // usual).bit_length())
     table = F.split(F.lit(",".join(steps)), ",").cast("array<long>")
-    return F.transform("phrases", lambda p: F.shiftleft(F.get(table, F.pmod(p, F.lit(_BUCKETS))), 32) + p.cast("long"))
+    return F.transform("phrases", lambda p: F.shiftleft(F.get(table, F.pmod(p, F.lit(_BUCKETS))), 58) + F.shiftrightunsigned(p, 6))
 
 
 def _may_match(percent: int) -> str:

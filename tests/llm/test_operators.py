@@ -90,6 +90,12 @@ def test_line_dedup_keeps_first_of_similar_lines(spark):
     assert [got[k]["n_removed"] for k in range(len(texts))] == [0, 0, 0, 0, 1, 1, 0, 2]
 
 
+def test_line_dedup_keeps_different_lines_whose_short_hashes_agree(spark):
+    # Made-up lines: the lowest 28 bits of their 32-bit hashes are equal.
+    lines = "JFPJPA GPJQPI MTJKBE HTQLKQ\nMAEOKL JIQFLQ LCMKJP GTCIQQ"
+    assert [(r["text"], r["n_removed"]) for r in dedup_lines(rows_of(spark, [lines])).collect()] == [(lines, 0)]
+
+
 def test_leaks_are_found_exact_and_edited(spark):
     rng = random.Random(9)
     items = [sentence(rng, 40), sentence(rng, 25), None, "too short"]
