@@ -37,7 +37,7 @@ ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "links", "density")
+    __slots__ = ("tag", "parent", "children", "parts", "chars", "tags", "link_chars", "links", "density", "left_out")
 
     def __init__(self, tag: str, parent: Element | None):
         self.tag, self.parent = tag, parent
@@ -45,6 +45,7 @@ class Element:
         self.parts: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.links = 0
         self.density = 0.0
+        self.left_out = parent is not None and parent.left_out
 
 
 def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
@@ -71,14 +72,14 @@ def _within(element: Element | None, tag: str) -> bool:
 
 def parse(page: str) -> Element:
     """The tree of a page without the parts that are no article text. Unclosed and misplaced tags
-    are repaired the way browsers do in common cases."""
+    are repaired the way browsers do in common cases, also within parts that are left out: those know
+    their parent, but it doesn't list them."""
     root = here = Element("body", None)
-    open_tags: list[str] = []  # within a part that is left out
     at = 0
     while at < len(page):
         found = TAG.search(page, at)
         stop = found.start() if found else len(page)
-        if stop > at and not open_tags:
+        if stop > at and not here.left_out:
             here.parts.append(page[at:stop])
         if not found:
             break
@@ -86,42 +87,35 @@ def parse(page: str) -> Element:
         tag = (found[2] or "").lower()
         if not tag:
             continue
-        if open_tags:
-            if found[1]:
-                if tag in open_tags:
-                    while open_tags.pop() != tag:
-                        pass
-            elif tag not in VOID:
-                open_tags.append(tag)
-        elif found[1]:
+        if found[1]:
             closing = here
             while closing and closing.tag != tag:
                 closing = closing.parent
             if closing and closing.parent:
                 here = closing.parent
-            elif tag == "p":
+            elif tag == "p" and not here.left_out:
                 here.parts.append(Element("p", here))
             continue
-        else:
-            if tag in ("html", "body"):
-                continue
-            if tag in CLOSES_P:
-                here = _close(here, {"p"}, {"article", "div", "section", "td", "th", "li", "button", "table", "blockquote"})
-            elif tag in CLOSES_SELF:
-                here = _close(here, {"td", "th"} if tag in ("td", "th") else {"dt", "dd"} if tag in ("dt", "dd") else {tag}, CLOSES_SELF[tag])
-            if tag not in VOID and not found[3].endswith("/") and _is_aside(tag, found[3], here):
+        if tag in ("html", "body"):
+            continue
+        if tag in CLOSES_P:
+            here = _close(here, {"p"}, {"article", "div", "section", "td", "th", "li", "button", "table", "blockquote"})
+        elif tag in CLOSES_SELF:
+            here = _close(here, {"td", "th"} if tag in ("td", "th") else {"dt", "dd"} if tag in ("dt", "dd") else {tag}, CLOSES_SELF[tag])
+        has_content = tag not in VOID and not found[3].endswith("/")
+        element = Element(tag, here)
+        if not here.left_out:
+            element.left_out = has_content and _is_aside(tag, found[3], here)
+            if element.left_out:
                 here.parts.append(Element("hr", here))  # keeps the text before and after apart
-                open_tags.append(tag)
             else:
-                element = Element(tag, here)
                 here.parts.append(element)
                 here.children.append(element)
-                if tag not in VOID and not found[3].endswith("/"):
-                    here = element
-        if tag in RAW and open_tags and open_tags[-1] == tag:
+        if has_content and tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            open_tags.pop()
             at = end.end() if end else len(page)
+        elif has_content:
+            here = element
     return root
 
 

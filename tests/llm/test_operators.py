@@ -163,6 +163,18 @@ def test_page_text_is_the_article(spark):
     assert [(r["text"], r["n_chars"]) for r in extract_pages(rows).orderBy("page_id").collect()] == [(expected, len(expected)), ("", 0), ("", 0), ("a b", 3)]
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ("<div><p>First part</p><ul><li class=share>Share</ul><p>and what follows</p></div>", "First part and what follows"),
+        ("<div><p class=notice>Note<p>The text itself</div>", "The text itself"),
+        ("<div><div class=ad><p>Buy<span>now</div><p>The text itself</div>", "The text itself"),
+    ],
+)
+def test_left_out_parts_end_without_their_end_tag(page, expected):
+    assert main_text(page) == expected
+
+
 def test_url_rules_and_model(spark):
     labelled = [(f"http://{a}{b}.test/x", int(bad)) for bad, hosts in ((True, ["casino", "pills"]), (False, ["library", "garden", "museum"])) for a in hosts for b in ("", "-one", "-two")]
     pages = ["http://A.Shop.test/en/1", "http://shop.test/de/", "http://xshop.test/de/", "http://casino-three.test", "no scheme", None]
