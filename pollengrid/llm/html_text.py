@@ -26,6 +26,7 @@ ASIDE = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog",
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 CLOSES_SELF = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
+ARTICLE_WEIGHT = 2  # an article or main element may be this much less dense, so short ones keep their headings
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog", "menu", "menubar"}
 # Words in a class or id that mark a part as no article text.
 ASIDE_NAMES = re.compile(
@@ -162,22 +163,22 @@ def main_text(page: str | None) -> str:
     root = parse(page or "")
     order = _measure(root)
     sums = {id(e): sum(c.density for c in e.children if c.tag not in INLINE) or e.density for e in order}
-    best = max(order[::-1], key=lambda e: (e.tag in ("article", "main") and e.chars > 0, sums[id(e)]))
+    best = max(order[::-1], key=lambda e: sums[id(e)])
     threshold, above = best.density, best
     while above.parent:
         above = above.parent
         threshold = min(threshold, above.density)
     chosen: set[int] = {id(best)}
-    if best.tag not in ("article", "main"):
-        stack = [root]
-        while stack:
-            element = stack.pop()
-            if element.density >= threshold and element.chars and element.links <= element.tags / 2:
-                inner = max((c for c in element.children), key=lambda c: sums[id(c)], default=None)
-                if inner is None or sums[id(element)] >= sums[id(inner)]:
-                    chosen.add(id(element))
-                    continue
-            stack.extend(element.children)
+    stack = [root]
+    while stack:
+        element = stack.pop()
+        weight = ARTICLE_WEIGHT if element.tag in ("article", "main") else 1
+        if weight * element.density >= threshold and element.chars and element.links <= element.tags / 2:
+            inner = max((c for c in element.children), key=lambda c: sums[id(c)], default=None)
+            if inner is None or sums[id(element)] >= sums[id(inner)]:
+                chosen.add(id(element))
+                continue
+        stack.extend(element.children)
     out: list[str] = []
     walk: list[tuple[Element | str, bool]] = [(root, False)]
     while walk:

@@ -175,6 +175,15 @@ def test_left_out_parts_end_without_their_end_tag(page, expected):
     assert main_text(page) == expected
 
 
+def test_density_chooses_the_text_whatever_its_element():
+    part = lambda k: f"<h2>Part {k}</h2>" + f"<p>Paragraph {k} of the story tells a fair amount about its subject and goes on.</p>" * (k + 1)
+    plain = lambda k: " ".join(re.sub("<[^>]*>", " ", part(k)).split())
+    several = "".join(f"<article>{part(k)}</article>" for k in range(3))
+    assert main_text(f"<body><div>{several}</div></body>") == " ".join(plain(k) for k in range(3))
+    assert main_text(f"<body><article><a href=x>Teaser</a> <p>Read this</p></article><div>{part(5)}</div></body>") == plain(5)
+    assert main_text(f"<body><div><a href=1>One</a><a href=2>Two</a></div><div>{part(3)}</div></body>") == plain(3)
+
+
 def test_url_rules_and_model(spark):
     labelled = [(f"http://{a}{b}.test/x", int(bad)) for bad, hosts in ((True, ["casino", "pills"]), (False, ["library", "garden", "museum"])) for a in hosts for b in ("", "-one", "-two")]
     pages = ["http://A.Shop.test/en/1", "http://shop.test/de/", "http://xshop.test/de/", "http://casino-three.test", "no scheme", None]
