@@ -1,7 +1,8 @@
 """Benchmark decontamination: finds passages of training documents that copy a test item.
 
 Rare word trigrams of the items are seeds. A trigram is rare unless two of its words are
-among the most common of the corpus. A document's runs of text around seed hits become
+among the most common of the corpus. Each item's rarest trigrams are seeds in any case, so items in
+plain words are found too. A document's runs of text around seed hits become
 passages, passages and items meet in a join on the seeds they share, and a Smith-Waterman
 alignment of their words scores each pair. It finds a copy inside other text, with words
 replaced, left out or added.
@@ -20,10 +21,12 @@ from pollengrid.llm.key_filter import KeyFilter
 from pollengrid.llm.rarity import bucket_counts, bucket_of
 from pollengrid.llm.storage import stored
 from pollengrid.llm.text import blocks, mix, words_of
+from pollengrid.operators.joins import lookup_join
 
 SEED_WORDS = 3
 COMMON_SHARE = 1000  # a word is common if it makes up more than 1 in this many words,
 COMMON_TIMES = 100  # and occurs more often than this
+LEAST_SEEDS = 8  # an item's rarest trigrams that are seeds however common their words are
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -38,20 +41,33 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
     spark = documents.sparkSession
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     counts = bucket_counts(texts.select("text"), lambda column: words_of(column, True)[0])
-    is_common = spark.sparkContext.broadcast(counts > max(counts.sum() / COMMON_SHARE, COMMON_TIMES))
+    common_from = max(counts.sum() / COMMON_SHARE, COMMON_TIMES)
+    times = spark.sparkContext.broadcast(counts)
 
-    def seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of rare trigrams within documents, and their fingerprints."""
+    def trigrams(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all trigrams within documents, and their fingerprints."""
         if len(words) < SEED_WORDS:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        common = is_common.value[bucket_of(words)].astype(np.int8)
-        rare = common[:-2] + common[1:-1] + common[2:] < 2
+        inside = np.ones(len(words) - SEED_WORDS + 1, bool)
         for k in range(1, SEED_WORDS):
             ends = offsets[1:-1] - k
-            rare[ends[(ends >= 0) & (ends < len(rare))]] = False
-        at = np.flatnonzero(rare)
+            inside[ends[(ends >= 0) & (ends < len(inside))]] = False
+        at = np.flatnonzero(inside)
         return at, mix(words[at] + mix(words[at + 1] + mix(words[at + 2]))).view(np.int64)
 
+    def seeds(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the trigrams of items that are seeds, and their fingerprints."""
+        at, found = trigrams(words, offsets)
+        if not len(at):
+            return at, found
+        each = times.value[bucket_of(words)][at[:, None] + np.arange(SEED_WORDS)]
+        owner = np.searchsorted(offsets, at, side="right") - 1
+        order = np.lexsort((np.log1p(each).sum(axis=1), owner))
+        rank = np.empty(len(at), np.int64)
+        rank[order] = np.arange(len(at)) - np.searchsorted(owner, owner)
+        chosen = ((each > common_from).sum(axis=1) < 2) | (rank < LEAST_SEEDS)
+        return at[chosen], found[chosen]
+
     def item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, offsets = words_of(batch.column(1), True)
@@ -72,7 +88,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
             for start, stop in blocks(batch.column(1)):
                 part = batch.slice(start, stop - start)
                 words, offsets = words_of(part.column(1), True)
-                at, found = seeds(words, offsets)
+                at, found = trigrams(words, offsets)
                 hit = wanted.value.may_have(found)
                 at, found = at[hit], found[hit]
                 if not len(at):
@@ -92,7 +108,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
         for batch in batches:
             out = []
             for begin, passage, item in zip(batch.column(2).to_pylist(), batch.column(3), batch.column(4)):
-                score, first, last = local_alignment(passage.values.to_numpy(), item.values.to_numpy())
+                text, wanted_words = passage.values.to_numpy(), item.values.to_numpy()
+                # No alignment scores more than a match for each word of the item that the passage has.
+                may_match = np.isin(wanted_words, text).mean() >= min_similarity
+                score, first, last = local_alignment(text, wanted_words) if may_match else (0, 0, 0)
                 out.append((score / (MATCH * len(item)), begin + first, begin + last))
             similarity, first, last = (np.array([row[k] for row in out]) for k in range(3))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similarity, pa.float64()), pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["doc_id", "item_id", "similarity", "start_word", "end_word"])
@@ -101,8 +120,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
     found = stored(texts.where("text IS NOT NULL").mapInArrow(passages, f"doc_id {doc_type}, begin long, passage array<long>, seeds array<long>"), "passages")
     found = found.withColumn("passage_key", F.xxhash64("doc_id", "begin", "passage"))
     pairs = (
-        found.select("passage_key", F.explode(F.array_distinct("seeds")).alias("seed"))
-        .join(items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")), "seed")
+        lookup_join(
+            found.select("passage_key", F.explode(F.array_distinct("seeds")).alias("seed")),
+            items.select("item_id", F.explode(F.array_distinct("seeds")).alias("seed")),
+            ["seed"],
+        )
         .select("passage_key", "item_id")
         .distinct()
     )

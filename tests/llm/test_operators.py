@@ -108,6 +108,15 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert got[start, 0]["similarity"] == 1.0 and (got[start, 0]["start_word"], got[start, 0]["end_word"]) == (80, 120)
 
 
+def test_leaks_of_frequent_words_are_found(spark):
+    rng = random.Random(2)
+    plain = lambda n: " ".join(rng.choice("the a of to in it is on at we he she was for and with you they not but".split()) for _ in range(n))
+    item = plain(14)
+    texts = [f"{plain(30)} {item} {plain(30)}", *(plain(60) for _ in range(80))]
+    found = find_leaks(rows_of(spark, texts), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r["similarity"], r["start_word"], r["end_word"]) for r in found.where("doc_id = 0").collect()] == [(1.0, 30, 44)]
+
+
 def test_encoding_round_trips_and_is_optimal(spark):
     vocabulary = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = [*ODD_TEXTS, " two  blanks ", "tab\tand\r\nline", "the quick brown fox"]
