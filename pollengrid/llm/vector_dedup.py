@@ -6,7 +6,7 @@ near ones that lie in different directions (robust pruning), and the lists that
 united. Each vector then searches its own cell: greedily from the medoids that are nearest,
 then onwards from all that lie within range until no new one turns up. Every hit is verified
 by its exact cosine. The share of true links found is audited against brute force, and
-the overlap is widened until it suffices.
+the overlap is widened until it suffices; if the widest one doesn't, the search fails.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ SAMPLE_ROWS = 16_384  # vectors that centroids are fitted on
 CELL_ROWS = 1024  # vectors a cell should hold
 PART_ROWS = 4096  # vectors that one task indexes
 QUERY_ROWS = 4096  # searches in one task
-AUDIT_ROWS = 256  # vectors whose links are also found by brute force
+AUDIT_ROWS = 1024  # vectors whose links are also found by brute force
+FEW_LINKS = 16  # vectors with more links than this are audited apart
 MIN_RECALL = 0.95
 DEGREE, CANDIDATES, MEDOIDS, BEAM = 24, 48, 64, 12
 _UNIT = "vec_id long, size int, unit array<double>"
@@ -45,8 +46,11 @@ def similar_vectors(embeddings: DataFrame, min_cosine: float = 0.95) -> DataFram
     overlap = 3
     while True:
         counts, links = _search(units, min_cosine, overlap)
-        if overlap > 24 or _recall(units, counts, min_cosine) >= MIN_RECALL:
+        recall = _recall(units, counts, min_cosine)
+        if recall >= MIN_RECALL:
             break
+        if overlap > 24:
+            raise RuntimeError(f"only {recall:.0%} of the links between vectors were found with {overlap} cells for each vector")
         overlap *= 2
     found = counts.join(connected_components(links).withColumnRenamed("id", "vec_id"), "vec_id", "left")
     result = rows.select("vec_id").join(found, "vec_id", "left").withColumn("component_id", F.coalesce("component", "vec_id"))
@@ -212,11 +216,11 @@ def _range_search(data: pd.DataFrame, asked: pd.DataFrame, min_cosine: float) ->
 
 
 def _recall(units: DataFrame, counts: DataFrame, min_cosine: float) -> float:
-    """Share of the true links of AUDIT_ROWS vectors that were found. Half of those audited are vectors
-    with links, so that rare links are measured too."""
+    """The mean share of a vector's true links that were found, over a random sample; for vectors with few
+    links or for those with many, whichever is lower. So a large group can't hide that rare pairs are missed."""
     order = [F.xxhash64("vec_id", F.lit(2)), F.col("vec_id")]
-    linked = counts.where("n_links > 0").orderBy(*order).limit(AUDIT_ROWS // 2)
-    picked = linked.unionByName(counts.orderBy(*order).limit(AUDIT_ROWS // 2)).distinct()
+    few, many = counts.where(F.col("n_links") <= FEW_LINKS), counts.where(F.col("n_links") > FEW_LINKS)
+    picked = few.orderBy(*order).limit(AUDIT_ROWS * 3 // 4).unionByName(many.orderBy(*order).limit(AUDIT_ROWS // 4))
     sample = units.join(F.broadcast(picked), "vec_id").select("vec_id", "size", "unit", "n_links").toPandas()
     shared = units.sparkSession.sparkContext.broadcast({s: (g["vec_id"].to_numpy(), np.stack(g["unit"])) for s, g in sample.groupby("size")})
 
@@ -229,5 +233,8 @@ def _recall(units: DataFrame, counts: DataFrame, min_cosine: float) -> float:
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(axis=0))], ["vec_id", "n"])
 
     true = {r["vec_id"]: r["n"] for r in units.mapInArrow(compare, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n")).collect()}
-    expected = sum(true.values())
-    return sum(min(n, true.get(i, 0)) for i, n in zip(sample["vec_id"], sample["n_links"])) / expected if expected else 1.0
+    shares: dict[bool, list[float]] = {}
+    for vector, found in zip(sample["vec_id"], sample["n_links"]):
+        if expected := true.get(vector, 0):
+            shares.setdefault(expected > FEW_LINKS, []).append(min(found, expected) / expected)
+    return min((sum(own) / len(own) for own in shares.values()), default=1.0)

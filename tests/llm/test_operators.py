@@ -22,7 +22,7 @@ from pollengrid.llm.quality import ByteNetwork, score_quality, train_quality
 from pollengrid.llm.sentencepiece_codec import Vocabulary, decode_documents, encode_documents
 from pollengrid.llm.toxicity import Lexicon, score_toxicity, train_toxicity
 from pollengrid.llm.url_filter import filter_urls
-from pollengrid.llm.vector_dedup import similar_vectors
+from pollengrid.llm.vector_dedup import _recall, similar_vectors
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", "  \n ", "one", "Ünï cödé ▁ 日本語 😀", "same words here again", "same words here again", "x" * 70_000]
@@ -145,6 +145,15 @@ def test_vectors_match_brute_force(spark):
     assert all(got[len(vectors) + k]["n_links"] == 0 and got[len(vectors) + k]["kept"] for k in range(len(odd)))
 
 
+def test_vector_audit_sees_missed_pairs_beside_a_large_group(spark):
+    axes = np.eye(41)
+    rows = [(k, 41, axes[0 if k < 60 else (k - 60) // 2 + 1].tolist()) for k in range(140)]
+    units = spark.createDataFrame(rows, "vec_id long, size int, unit array<double>")
+    links = lambda pairs: spark.createDataFrame([(k, 59 if k < 60 else pairs) for k in range(140)], "vec_id long, n_links long")
+    assert _recall(units, links(1), 0.95) == 1.0
+    assert _recall(units, links(0), 0.95) == 0.0
+
+
 def test_language_model_counts_words_and_is_a_distribution(spark):
     rng = random.Random(1)
     texts = [*ODD_TEXTS[:-1], *(sentence(rng, 30) for _ in range(60))]
