@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollengrid.llm import bpe_codec
 from pollengrid.llm.decontaminate import find_leaks
 from pollengrid.llm.html_text import extract_pages
 from pollengrid.llm.language_model import score_texts
@@ -72,3 +73,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     network = train_quality(documents, read_table(spark, sf_dir, "labels"), fold(4))
     return score_quality(documents, network).select("doc_id", fold(4).alias("held_out"), "score", "predicted")
+
+
+def bpe_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-pair ids, and the digest of the text that they decode to."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = bpe_codec.decode_documents(bpe_codec.encode_documents(documents))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
