@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pollengrid.functions.time import reference_time
 from pollengrid.functions.values import is_missing, nan_to_null
 from pollengrid.model import COORD, FORECAST_BOX, LEADS, SPECIES_KEYS, Box
+from pollengrid.sources.session import MAX_BROADCAST_BYTES, broadcast_within
 
 HEADER = ["source_file", "message_no", "constituent_type", "date", "hour", "forecast_time"]
 # A file's landing stamp, YYYYMMDD_HHMMSS, inside its name; text order is time order.
@@ -29,22 +30,34 @@ def with_stamp(messages: DataFrame) -> DataFrame:
     return messages.withColumn("run_id", landing_stamp(F.col("source_file")))
 
 
+def files_of_run(messages: DataFrame, stamp: str | None = None) -> list[str]:
+    """Names of the files carrying landing `stamp`, by default the greatest. Reads file names only. A run
+    lands as a few files, so their names fit on the driver."""
+    files = messages.select("source_file", landing_stamp(F.col("source_file")).alias("run_id"))
+    if stamp is None:
+        stamp = files.agg(F.max("run_id")).first()[0]
+    return sorted(r["source_file"] for r in files.where(F.col("run_id") == stamp).distinct().collect()) if stamp else []
+
+
 def newest_stamp_rows(messages: DataFrame, stamp: str | None = None) -> DataFrame:
     """Messages of the file(s) carrying `stamp`, by default the greatest stamp.
 
-    The greatest stamp is a one-row aggregate joined back on the stamp, so the choice
-    stays in the plan; on a table partitioned by stamp the join prunes partitions."""
-    m = with_stamp(messages)
-    if stamp is not None:
-        return m.filter(F.col("run_id") == F.lit(stamp))
-    newest = m.agg(F.max("run_id").alias("run_id"))
-    return m.join(F.broadcast(newest), "run_id")
+    The file names are looked up first. They become a filter that reaches the scan, so the coordinate and
+    value arrays of other runs are not read."""
+    return with_stamp(messages.where(F.col("source_file").isin(files_of_run(messages, stamp))))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
+def distinct_messages(messages: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """One row per (source_file, message_no); stored copies of a message are equal,
-    so which copy survives does not matter."""
-    return messages.dropDuplicates(["source_file", "message_no"])
+    so which copy survives does not matter.
+
+    Few messages are stored twice. A count over the two key columns finds them, and only their arrays are
+    shuffled; the other messages stay where they are read."""
+    key = ["source_file", "message_no"]
+    repeated = messages.groupBy(*key).count().where("count > 1").select(*key)
+    repeated = broadcast_within(repeated, max_broadcast_bytes)
+    once = messages.join(repeated, key, "left_anti")
+    return once.unionByName(messages.join(repeated, key, "left_semi").dropDuplicates(key))
 
 
 def flatten(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

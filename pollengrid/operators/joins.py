@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollengrid.sources.session import bounded_broadcast
+from pollengrid.sources.session import MAX_BROADCAST_BYTES, bounded_broadcast, fits_broadcast
 
 # Keys holding more rows than this on the big side are split over salts.
 HOT_ROWS = 1_000_000
@@ -50,12 +50,11 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "i
 
 
 def lookup_join(big: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-                max_broadcast_rows: int = 2_000_000, hot_rows: int | None = None,
+                max_broadcast_bytes: int | None = None, hot_rows: int | None = None,
                 salts: int | None = None) -> DataFrame:
     """Join a large, possibly skewed `big` to a per-key lookup `small`. When `small`
-    has at most `max_broadcast_rows` rows (counted first) it is broadcast and `big`
+    takes at most `max_broadcast_bytes` (its rows are measured first) it is broadcast and `big`
     never moves; otherwise hot keys are salted (see `salted_join`)."""
-    n = small.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
+    if fits_broadcast(small, MAX_BROADCAST_BYTES if max_broadcast_bytes is None else max_broadcast_bytes):
         return big.join(F.broadcast(small), keys, how)
     return salted_join(big, small, keys, how, hot_rows, salts)

@@ -74,8 +74,8 @@ def _validate(staged: DataFrame):
 
 def load_run(silver_run: DataFrame, table: VersionedTable, now, note: str = "") -> dict:
     """Stage the conformed run as a new version, gate and constraint-check the staged
-    copy, and make it current only when it passes; the replaced version is dropped
-    after the switch. Returns the verdict (passed, reason, rows, version)."""
+    copy, and make it current only when it passes; the replaced version stays readable
+    until the next switch. Returns the verdict (passed, reason, rows, version)."""
     return table.publish(conform_for_load(silver_run, now), _validate, note=note)
 
 

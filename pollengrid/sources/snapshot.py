@@ -10,8 +10,9 @@ Publishing stages the new data as a new version, validates the staged copy as re
 back, and only then appends the manifest record that makes it current. Readers take
 the passed record with the greatest sequence number, so they see either the old or
 the new version, never a mixture, and a failed validation leaves the current version
-as it was. The replaced version stays readable until the next publication; this
-object only ever deletes version folders that it staged itself.
+as it was. The replaced version stays readable until the next publication. Versions before
+it have expired: publishing deletes those that this object staged itself, and
+`expired` lists the others, so that whoever owns the folder can clear what earlier processes left.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,15 +43,20 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def write_parquet_once(df: DataFrame, path: str) -> bool:
-    """Write `df` as Parquet to `path` unless an earlier attempt already finished
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder, fs = _hadoop_path(spark, path)
+    return fs.exists(folder)
+
+
+def write_parquet_once(df: DataFrame, path: str, *partition_by: str) -> bool:
+    """Write `df` as Parquet to `path`, parted by `partition_by`, unless an earlier attempt already finished
     there (its success marker exists); returns whether it wrote. A replayed
     micro-batch thus adds nothing twice, and nothing is deleted: an unfinished
     attempt leaves only temporary files, which readers skip."""
     marker, fs = _hadoop_path(df.sparkSession, f"{path}/_SUCCESS")
     if fs.exists(marker):
         return False
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return True
 
 
@@ -128,16 +134,23 @@ class VersionedTable:
         self.staged_here.discard(path)
         return True
 
-    def publish(self, df: DataFrame, validate, note: str = "", drop_replaced: bool = True) -> dict:
+    def expired(self) -> DataFrame:
+        """Manifest records of published versions older than the current one and the one before it, newest first. A
+        path stays listed after its folder is gone."""
+        kept = F.row_number().over(Window.orderBy(F.col("seq").desc()))  # one row a publication
+        published = self._manifest().where("passed AND path <> ''").withColumn("nth", kept)
+        return published.where("nth > 2").drop("nth").orderBy(F.col("seq").desc())
+
+    def publish(self, df: DataFrame, validate, note: str = "") -> dict:
         """Stage `df`, run `validate(staged_df) -> (passed, reason, rows)` on the
-        read-back copy, and switch to it only when it passes. Returns the verdict."""
-        previous = self._current_record()
+        read-back copy, and switch to it only when it passes. Returns the verdict. The version that was
+        current until now stays readable; older ones staged here are deleted."""
         version, path = self.stage(df)
         passed, reason, rows = validate(self.read_version(path))
         self.record(version, path, passed, reason, rows, note)
-        if passed:
-            if drop_replaced and previous is not None:
-                self.drop(previous["path"])
-        else:
+        if not passed:
             self.drop(path)
+        elif len(self.staged_here) > 2:  # the current version, the one before it, and more
+            for row in self.expired().where(F.col("path").isin(*self.staged_here)).collect():
+                self.drop(row["path"])
         return {"version": version, "passed": passed, "reason": reason, "rows": rows}

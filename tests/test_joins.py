@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pollengrid.model import species_dimension
 from pollengrid.operators import joins
 from pollengrid.plans import outlook
+from pollengrid.sources.session import fits_broadcast
 from tests.test_series import _forecast, _places, _requests
 
 
@@ -47,7 +48,19 @@ def test_outlook_is_the_same_through_the_salted_path(spark, monkeypatch):
     dim = species_dimension(spark)
     cols = ["request_id", "status", "rank", "constituent_type", "peak", "offset_label"]
     broadcast = _rows(outlook.place_outlook(reqs, _places(spark), fc, dim), cols)
-    monkeypatch.setattr(outlook, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_ROWS", 10)
     salted = _rows(outlook.place_outlook(reqs, _places(spark), fc, dim), cols)
     assert salted == broadcast
+
+
+def test_wide_lookups_are_shuffled(spark):
+    big = spark.range(0, 100).select((F.col("id") % 50).alias("k"))
+    narrow = spark.range(0, 50).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    wide = narrow.withColumn("v", F.array(F.struct(F.repeat(F.lit("x"), 10_000).alias("text"))))
+    limit = 100_000
+    for small, is_broadcast in ((narrow, True), (wide, False)):
+        joined = joins.lookup_join(big, small, ["k"], max_broadcast_bytes=limit)
+        assert ("ResolvedHint (strategy=broadcast)" in joined._jdf.queryExecution().analyzed().toString()) or not is_broadcast
+        assert joined.count() == 100
+    assert fits_broadcast(narrow, limit) and not fits_broadcast(wide, limit) and fits_broadcast(wide, 600_000)

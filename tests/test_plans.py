@@ -75,3 +75,14 @@ def test_chosen_day_is_filtered_at_the_scan(spark, data_dir):
     df = messages.request_subset(spark, f"{data_dir}/sf0.001")
     pushed = next(line for line in _plan(df).splitlines() if "PushedFilters" in line)
     assert "EqualTo(date" in pushed and "EqualTo(hour" in pushed
+
+
+def test_only_the_newest_runs_arrays_are_read(spark, data_dir):
+    for job in (messages.quality_gate, messages.conform_forecast):
+        scans = [line for line in _plan(job(spark, f"{data_dir}/sf0.001")).splitlines() if "PushedFilters" in line]
+        assert scans and all("source_file" in line and ("In(source_file" in line or "EqualTo(source_file" in line) for line in scans)
+
+
+def test_only_repeated_messages_are_shuffled_with_their_arrays(spark, data_dir):
+    plan = _plan(messages.grid_flatten(spark, f"{data_dir}/odd"), "simple")
+    assert "LeftAnti, BuildRight" in plan and "LeftSemi, BuildRight" in plan

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pollengrid.model import FORECAST_SCHEMA, MESSAGE_SCHEMA, species_dimension
 from pollengrid.plans.refresh import live_table, seed_live
 from pollengrid.streaming.outlooks import REQUEST_SCHEMA, answer_outlook_stream
-from pollengrid.streaming.refresh import refresh_on_arrival
+from pollengrid.streaming.refresh import judge_runs, refresh_on_arrival, store_arrivals
 
 SPECIES = ["Alnus", "Betula", "Poaceae", "Ambrosia", "Artemisia", "64002"]
 
@@ -116,7 +116,7 @@ def test_outlook_stream_through_the_salted_path_matches_batch(spark, scratch, mo
     expected = sorted(tuple(r[c] for c in cols) for r in outlook.place_outlook(every, places, fc, dim).collect())
 
     # The per-point side is never broadcast, so the stream takes the salted join.
-    monkeypatch.setattr(outlook, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "SALTS", 4)
     out = answer_outlook_stream(spark, f"{req}/*", places, fc, dim, f"{scratch}/ans", f"{scratch}/ck",
                                 max_files_per_trigger=1)
@@ -125,32 +125,54 @@ def test_outlook_stream_through_the_salted_path_matches_batch(spark, scratch, mo
 
 
 def test_replayed_batch_quarantines_once(spark, scratch):
-    from pollengrid.streaming.refresh import _handle_batch
-
     rows = _run_messages("20260329_101817", 20260329, n_cells=20)
     # A made-up malformed message: one value short.
     broken = list(rows[0])
     broken[1], broken[8] = 99, broken[8][:-1]
     batch = spark.createDataFrame(rows + [tuple(broken)], MESSAGE_SCHEMA)
-    table = live_table(spark, f"{scratch}/live")
-    seed_live(table, spark.createDataFrame([], FORECAST_SCHEMA))
-    handle = _handle_batch(table, f"{scratch}/quarantine")
-    handle(batch, 0)
-    handle(batch, 0)  # the same micro-batch again, as after a restart
+    for _ in range(2):  # the same micro-batch again, as after a restart
+        store_arrivals(batch, 0, f"{scratch}/runs", f"{scratch}/quarantine")
     q = spark.read.parquet(f"{scratch}/quarantine")
     assert [(r["batch_id"], r["run_id"], r["message_no"]) for r in q.collect()] == [(0, "20260329_101817", 99)]
 
 
 def test_messages_without_a_landing_stamp_publish_nothing(spark, scratch):
-    from pollengrid.streaming.refresh import _handle_batch
-
     good = _run_messages("20260329_101817", 20260329)
     # Made-up messages from a file whose name carries no landing stamp.
     stray = [("bronze/run_latest.grib", *r[1:]) for r in _run_messages("20260330_101817", 20260330)]
     table = live_table(spark, f"{scratch}/live")
     seed_live(table, spark.createDataFrame([], FORECAST_SCHEMA))
-    _handle_batch(table, f"{scratch}/quarantine")(spark.createDataFrame(good + stray, MESSAGE_SCHEMA), 0)
+    store_arrivals(spark.createDataFrame(good + stray, MESSAGE_SCHEMA), 0, f"{scratch}/runs", f"{scratch}/quarantine")
+    judge_runs(table, f"{scratch}/runs", is_drained=True)
     assert table.current().agg(F.max("start_date")).collect()[0][0] == dt.datetime(2026, 3, 29)
     assert table.current().count() == 2 * 6 * 200
     reasons = [r["reason"] for r in table.history().collect()]
     assert "no_stamp" in reasons
+
+
+def _land(spark, landing, name, rows):
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{landing}/{name}")
+
+
+def test_a_run_split_over_files_goes_live_whole(spark, scratch):
+    landing, table = f"{scratch}/landing", live_table(spark, f"{scratch}/live")
+    seed_live(table, spark.createDataFrame([], FORECAST_SCHEMA))
+    run = _run_messages("20260329_101817", 20260329)
+    _land(spark, landing, "a", run[:7])  # would pass the gate on its own
+    _land(spark, landing, "b", run[7:])
+    _land(spark, landing, "c", _run_messages("20260330_090000", 20260329, n_cells=300))  # the same start, landed later
+    refresh_on_arrival(spark, f"{landing}/*", table, f"{scratch}/ckpt", max_files_per_trigger=1)
+    assert table.current().count() == 2 * 6 * 200
+    assert [r["rows"] for r in table.history().where("passed").collect()] == [None, 2 * 6 * 200]
+
+    # A newer run whose second part lands after the stream has stopped.
+    newer = _run_messages("20260331_101817", 20260331)
+    _land(spark, landing, "d", newer[:7])
+    refresh_on_arrival(spark, f"{landing}/*", table, f"{scratch}/ckpt", max_files_per_trigger=1)
+    _land(spark, landing, "e", newer[7:])
+    refresh_on_arrival(spark, f"{landing}/*", table, f"{scratch}/ckpt", max_files_per_trigger=1)
+    assert table.current().agg(F.max("start_date")).first()[0] == dt.datetime(2026, 3, 31)
+    assert table.current().count() == 2 * 6 * 200
+    version = table.current_version()
+    refresh_on_arrival(spark, f"{landing}/*", table, f"{scratch}/ckpt")
+    assert table.current_version() == version
