@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollengrid import model as M
 from pollengrid.jobs import inputs
 from pollengrid.jobs.sql_parts import MESSAGES, NOW_SQL, SILVER_NEWEST, nan_safe, with_ctes
-from pollengrid.operators import grid, quality
+from pollengrid.operators import grid, history, quality
 from pollengrid.plans import refresh as R
 from pollengrid.sources.session import new_work_dir
 from pollengrid.sources.snapshot import VersionedTable
@@ -194,3 +194,42 @@ def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "arrivals")
     run_stream(spark, f"{root}/grib_messages*.parquet", table, f"{work}/checkpoint", f"{work}/quarantine")
     return table.current()
+
+
+def forecast_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The history of all landed runs: for each grid point, species and hour the value of the newest run that has one."""
+    return history.forecast_archive(inputs.grib_messages(spark, root))
+
+
+_READINGS = """
+readings AS (
+  SELECT round(lat, 6)::DECIMAL(9,6) AS latitude, round(lon, 6)::DECIMAL(9,6) AS longitude, constituent_type,
+    start_date + forecast_time * INTERVAL 1 HOUR AS valid_time, start_date, forecast_time, value AS constituent_value,
+    landed_at, source_file, message_no, pos
+  FROM flat JOIN (SELECT DISTINCT source_file, message_no, landed_at FROM grib_messages) USING (source_file, message_no)
+  WHERE value IS NOT NULL),
+per_run AS (
+  SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY latitude, longitude, constituent_type, valid_time, start_date
+    ORDER BY landed_at DESC, source_file DESC, message_no DESC, pos DESC) = 1),
+archive AS (
+  SELECT * FROM per_run QUALIFY row_number() OVER (PARTITION BY latitude, longitude, constituent_type, valid_time
+    ORDER BY start_date DESC) = 1)"""
+
+FORECAST_ARCHIVE_SQL = nan_safe(
+    with_ctes(MESSAGES, _READINGS) + """
+        SELECT latitude, longitude, constituent_type, valid_time, start_date, forecast_time, constituent_value FROM archive"""
+)
+
+
+def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    """How far earlier runs were off, by species and age of the run."""
+    return history.forecast_skill(inputs.grib_messages(spark, root))
+
+
+FORECAST_SKILL_SQL = nan_safe(
+    with_ctes(MESSAGES, _READINGS) + """
+        SELECT r.constituent_type, date_diff('hour', r.start_date, a.start_date) AS hours_older, count(*) AS pairs,
+          avg(r.constituent_value - a.constituent_value) AS bias, avg(abs(r.constituent_value - a.constituent_value)) AS mean_abs_error
+        FROM per_run r JOIN archive a USING (latitude, longitude, constituent_type, valid_time)
+        WHERE r.start_date < a.start_date GROUP BY ALL"""
+)

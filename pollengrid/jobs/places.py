@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollengrid.functions.time import utc_offset_label, valid_time
+from pollengrid import model as M
 from pollengrid.jobs import inputs
 from pollengrid.jobs.sql_parts import (
     COUNTRY_LIST,
@@ -24,10 +25,12 @@ from pollengrid.jobs.sql_parts import (
 )
 from pollengrid.operators import geo
 from pollengrid.operators import series as S
+from pollengrid.plans import alerts as A
 from pollengrid.plans import geocode as GC
 from pollengrid.plans import outlook as O
 from pollengrid.sources import gazetteer as gz
-from pollengrid.sources.session import new_work_dir
+from pollengrid.sources.session import materialize, new_work_dir
+from pollengrid.sources.snapshot import VersionedTable
 
 
 def gazetteer_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -191,3 +194,79 @@ NEAREST_CELL_SQL = nan_safe(
     with_ctes(PLACES) + """
         SELECT geonameid, glat AS grid_latitude, glon AS grid_longitude, dist AS distance_km FROM g_near"""
 )
+
+
+def preview(spark: SparkSession, root: str) -> DataFrame:
+    """Ten of the gazetteer places that geocoding goes on with, for a look before matching."""
+    return geo.preview_places(gz.scan_lines(inputs.gazetteer_lines(spark, root)))
+
+
+PREVIEW_SQL = nan_safe(
+    with_ctes(PARSED) + f"""
+        SELECT CAST(row_number() OVER (ORDER BY geonameid, line_no) AS INTEGER) AS ord, name, country_code, population, latitude, longitude
+        FROM g_scan WHERE country_code IN ({COUNTRY_LIST}) AND latitude BETWEEN 53.0 AND 70.05 AND longitude BETWEEN 10.0 AND 31.4
+        ORDER BY geonameid, line_no LIMIT 10"""
+)
+
+
+def replace_or_append(spark: SparkSession, root: str) -> DataFrame:
+    """A places table after three deliveries: Finland's places replace all, the others are appended, and a second
+    delivery of Finland's is refused because they are stored already."""
+    places = materialize(inputs.places(spark, root))
+    finland = F.col("country_code") == "FI"
+    table = VersionedTable(spark, new_work_dir(spark, "places"), M.PLACES_SCHEMA)
+    GC.load_deliveries(table, [(places, "replace"), (places.where(finland), "replace"), (places.where(~finland), "append"), (places.where(finland), "append")])
+    return table.current()
+
+
+REPLACE_OR_APPEND_SQL = nan_safe(
+    with_ctes(PLACES) + f"""
+        SELECT CAST(row_number() OVER (ORDER BY country_code <> 'FI', geoname_id) AS INTEGER) AS id, geoname_id, name, ascii_name,
+          country_code, admin1_code, population, timezone, latitude, longitude, grid_latitude, grid_longitude, {NOW_SQL} AS created_at
+        FROM places"""
+)
+
+
+def alert_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The unbroken periods in which a species is forecast at High or above, for every place."""
+    return A.alert_periods(inputs.places(spark, root), inputs.live_forecast(spark, root), inputs.species(spark))
+
+
+_BAND = "CASE WHEN {v} IS NULL OR low IS NULL THEN NULL WHEN {v} <= low THEN 'Low' WHEN {v} <= medium THEN 'Medium' WHEN {v} <= high THEN 'High' ELSE 'Very High' END"
+
+ALERT_PERIODS_SQL = nan_safe(
+    with_ctes(SPECIES, PLACES) + f""",
+        severe AS (
+          SELECT latitude, longitude, constituent_type, {vt_sql()} AS valid_time, max(constituent_value) AS v, low, medium, high
+          FROM live_forecast JOIN species USING (constituent_type)
+          WHERE NOT isnan(constituent_value) AND constituent_value > medium GROUP BY ALL),
+        marked AS (
+          SELECT s.*, NOT EXISTS (SELECT 1 FROM severe b WHERE b.latitude = s.latitude AND b.longitude = s.longitude
+            AND b.constituent_type = s.constituent_type AND b.valid_time = s.valid_time - INTERVAL 1 HOUR) AS opens FROM severe s),
+        numbered AS (
+          SELECT *, sum(opens::INTEGER) OVER (PARTITION BY latitude, longitude, constituent_type, minute(valid_time) ORDER BY valid_time) AS period FROM marked),
+        periods AS (
+          SELECT latitude, longitude, constituent_type, min(valid_time) AS first_time, max(valid_time) AS last_time, count(*) AS hours,
+            max(v) AS peak, low, medium, high
+          FROM numbered GROUP BY latitude, longitude, constituent_type, minute(valid_time), period, low, medium, high)
+        SELECT geoname_id, constituent_type, first_time, last_time, hours, peak, {_BAND.format(v='peak')} AS band
+        FROM places JOIN periods p ON p.latitude = grid_latitude AND p.longitude = grid_longitude"""
+)
+
+
+def population_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How many places and residents face each severity band, by country, local day and species."""
+    return A.population_exposure(inputs.places(spark, root), inputs.live_forecast(spark, root), inputs.species(spark))
+
+
+POPULATION_EXPOSURE_SQL = nan_safe(
+    with_ctes(SPECIES, PLACES, ZONES) + f""",
+        per_place AS (
+          SELECT p.geoname_id, p.country_code, p.population, f.constituent_type,
+            CAST({local_time(vt_sql(), 'p.timezone')} AS DATE) AS day,
+            max(CASE WHEN isnan(constituent_value) THEN NULL ELSE constituent_value END) AS v
+          FROM places p JOIN live_forecast f ON f.latitude = p.grid_latitude AND f.longitude = p.grid_longitude GROUP BY ALL)
+        SELECT country_code, day, constituent_type, {_BAND.format(v='v')} AS band, count(*) AS places,
+          CAST(sum(coalesce(population, 0)) AS BIGINT) AS residents
+        FROM per_place LEFT JOIN species USING (constituent_type) GROUP BY ALL"""
+)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollengrid.functions.geo import haversine_km, min_distance_outside_km
+from pollengrid.functions.values import is_missing
 from pollengrid.model import EUROPEAN_COUNTRIES, FORECAST_BOX, Box
 from pollengrid.sources.session import materialize
 
@@ -88,7 +89,8 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
 
     `key` must be unique per point. Ties in distance go to the smaller grid latitude,
     then longitude. The result keeps every column of `points` and adds `grid_latitude`,
-    `grid_longitude` (grid types) and `distance_km`; with an empty grid it is empty.
+    `grid_longitude` (grid types) and `distance_km`; with an empty grid it is empty. Points with a null
+    or NaN coordinate have no nearest grid point and are left out.
 
     The grid is indexed at a ladder of cell sizes (cell_deg, cell_deg * growth, ...,
     360 degrees). Each point starts at the level whose cell size covers its distance
@@ -101,6 +103,7 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
     (3 * cell_deg / spacing)^2 candidates each.
     """
     sizes = _level_sizes(cell_deg, growth)
+    points = points.where(~is_missing(F.col(lat).cast("double")) & ~is_missing(F.col(lon).cast("double")))
     g = grid.select(F.col(grid_lat).alias("_glat"), F.col(grid_lon).alias("_glon"))
     # The grid's extent: one aggregate row, read on the driver as four numbers.
     ext = g.agg(
@@ -166,6 +169,15 @@ def places_per_country(places: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "country_code", "places")
 
 
+def preview_places(gazetteer: DataFrame, n: int = 10) -> DataFrame:
+    """The first `n` parsed gazetteer rows, by id and line, of those that geocoding goes on with: repeats are kept."""
+    wanted = filter_box(filter_countries(gazetteer))
+    columns = ["name", "country_code", "population", "latitude", "longitude"]
+    first = preview(wanted, ["geonameid", "line_no", *columns], n, [F.col("geonameid").asc(), F.col("line_no").asc()])
+    ord_ = F.row_number().over(Window.orderBy("geonameid", "line_no"))  # at most n rows
+    return first.select(ord_.cast("int").alias("ord"), *columns)
+
+
 def preview(df: DataFrame, cols: list[str], n: int = 10, order_by: list[Column] | None = None) -> DataFrame:
     """The first `n` rows of `cols` in `order_by` order: a top-n, planned as a
     take-ordered (each task keeps its own n best before the final merge)."""

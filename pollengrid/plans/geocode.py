@@ -114,3 +114,16 @@ def save_places(places: DataFrame, table, mode: str = "replace", key: str = "geo
         numbered = number_rows(body, [F.col(key).asc()], name="id", start=top + 1)
         new = current.unionByName(numbered.select(F.col("id").cast("int").alias("id"), *body.columns))
     return table.publish(new, lambda staged: (True, None, staged.count()), note=mode)
+
+
+def load_deliveries(table, deliveries: list[tuple[DataFrame, str]]) -> list[dict]:
+    """Store deliveries of places in turn, each with its mode (see `save_places`). A delivery that is refused writes nothing, and
+    the next one follows. Returns for each its mode, whether it was refused, and the table's row count after it."""
+    report = []
+    for places, mode in deliveries:
+        try:
+            rows, refused = save_places(places, table, mode)["rows"], False
+        except KeyCollision:
+            rows, refused = table.current().count(), True
+        report.append({"mode": mode, "refused": refused, "rows": rows})
+    return report

@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from pollengrid.functions.time import valid_time
 from pollengrid.functions.values import nan_to_null
-from pollengrid.operators.series import cell_samples
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -24,8 +23,8 @@ REPORT_SCHEMA = T.StructType(
 def location_series(points: DataFrame, forecast: DataFrame) -> DataFrame:
     """Per named point, the distinct forecast rows at exactly its coordinates (no
     nearest search), in UTC and unclipped, numbered by valid time then species."""
-    s = cell_samples(forecast)
-    j = points.join(s, (points["latitude"] == s["latitude"]) & (points["longitude"] == s["longitude"]))
+    # Few points are asked for, so their rows are picked before repeats are dropped.
+    j = forecast.join(points, ["latitude", "longitude"]).distinct()
     w = Window.partitionBy("name").orderBy(
         "valid_time", "constituent_type", F.col("constituent_value").asc_nulls_first(), "load_timestamp", "start_date"
     )

@@ -48,16 +48,15 @@ def sync_region(forecast: DataFrame, places: DataFrame, extract_root: str,
     export_csv(fc, fc_path, order_by=extract_order())
     export_csv(places.select(*PLACES_SCHEMA.fieldNames()), pl_path, order_by=[F.col("id").asc()])
 
-    def load(table: VersionedTable, path: str, schema, keep_when_empty: bool):
+    def load(table: VersionedTable, path: str, schema, exported: int, keep_when_empty: bool):
         rows = import_csv(spark, path, schema)
-        exported = rows.count()
         if exported == 0 and keep_when_empty:
             return exported, 0, False
         verdict = table.publish(rows, lambda staged: (True, None, staged.count()), note="sync")
         return exported, verdict["rows"], True
 
-    f = load(replica_forecast, fc_path, FORECAST_SCHEMA, keep_when_empty=False)
-    p = load(replica_places, pl_path, PLACES_SCHEMA, keep_when_empty=True)
+    f = load(replica_forecast, fc_path, FORECAST_SCHEMA, fc.count(), keep_when_empty=False)
+    p = load(replica_places, pl_path, PLACES_SCHEMA, places.count(), keep_when_empty=True)
     return spark.createDataFrame(
         [("forecast", *f), ("places", *p)],
         "table_name string, rows_exported bigint, rows_loaded bigint, replaced boolean",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pollengrid.model import FORECAST_SCHEMA, SPECIES_KEYS, species_dimension
 from pollengrid.operators import series as S
-from pollengrid.plans.outlook import next_day_series, place_outlook
+from pollengrid.plans.outlook import next_day_series, outlook_documents, place_outlook, place_series
 
 T0 = dt.datetime(2026, 3, 28)
 LAT, LON = Decimal("60.150000"), Decimal("24.950000")
@@ -79,3 +79,28 @@ def test_zone_times_takes_any_number_of_zones(spark):
     times = spark.sql("SELECT timestamp_ntz'2024-01-05 12:00:00' AS valid_time")
     hours = S.zone_times(zones, times).selectExpr("hour(local_time) AS hour").groupBy("hour").count().collect()
     assert {r["hour"]: r["count"] for r in hours} == {12: 10_001, 13: 1}
+
+
+def test_outlook_documents_hold_the_series(spark):
+    import json
+
+    fc = _forecast(spark, {"Alnus": lambda h: 3.0 + h, "Betula": lambda h: 0.5}, hours=12)
+    reqs = _requests(spark, [(1, T0, "/api/plots", " salo"), (2, T0, "/api/plots", "Nowhere"), (3, T0, "/api/plot", "Salo")])
+    dim = species_dimension(spark)
+    documents = {r["request_id"]: (r["status"], json.loads(r["document"])) for r in outlook_documents(reqs, _places(spark), fc, dim).collect()}
+    assert documents.keys() == {1, 2}
+    assert documents[2] == ("not_found", {"success": False, "error": "not_found", "query": "Nowhere"})
+    status, found = documents[1]
+    assert status == "ok" and (found["city"], found["timezone"], found["utc_offset"]) == ("Salo", "Europe/Helsinki", "UTC+2")
+    assert [s["type"] for s in found["series"]] == ["Alnus", "Betula"]  # the active one first
+    expected = [((r["constituent_type"], r["local_time"].isoformat(), r["value"])) for r in place_series(reqs, _places(spark), fc, dim).where("status = 'ok'").collect()]
+    assert sorted((s["type"], p["time"], p["value"]) for s in found["series"] for p in s["points"]) == sorted(expected)
+
+
+def test_day_window_meets_only_near_hours(spark):
+    fc = _forecast(spark, {"Alnus": lambda h: 3.0})
+    reqs = _requests(spark, [(k, T0.replace(hour=k % 24), "/api/plot", "Salo") for k in range(48)])
+    day = next_day_series(reqs, _places(spark), fc, species_dimension(spark))
+    joined = day._jdf.queryExecution().optimizedPlan().toString()
+    assert "span" in joined.split("Join Inner")[1].splitlines()[0]
+    assert day.count() == 48 * 25
