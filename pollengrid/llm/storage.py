@@ -42,12 +42,12 @@ class WorkTables:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    _free_shuffle_files(df.sparkSession)
+    free_shuffle_files(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _free_shuffle_files(spark: SparkSession) -> None:
+def free_shuffle_files(spark: SparkSession) -> None:
     """Spark deletes a shuffle's files once the driver's JVM has collected the plan that made them, which
     can take half an hour. Operators of many steps would fill the executors' disks by then."""
     gc.collect()  # Python's handles keep plans alive in the JVM
