@@ -65,7 +65,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     documents = read_table(spark, sf_dir, "documents")
     model = train_toxicity(documents, read_table(spark, sf_dir, "labels"), fold(4))
-    return score_toxicity(documents, model).withColumn("held_out", fold(4))
+    scored = score_toxicity(documents, model).withColumn("held_out", fold(4))
+    first = ["doc_id", "held_out", "score", "predicted"]
+    return scored.select(*first, *(c for c in scored.columns if c not in first))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

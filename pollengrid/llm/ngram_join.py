@@ -11,10 +11,15 @@ size and by the position of the shared shingle, then expanded to their members.
 of the members' sets rule out most pairs that differ too much; the whole sets of the others are
 compared exactly.
 
+Passages that many documents share would pair all of these. Rarity is known by buckets only, which says little in a
+large corpus, so prefixes are taken twice: shingles that many first prefixes hold are put last in the order, and
+the second prefixes avoid them.
+
 Large families of near copies would make every pair of their members a candidate. Since
 only reachability is asked for, a first round compares each group with the one neighbour
 that shares most with it. A second round compares all remaining candidates that the first
-one left in different components, so no link between components is lost.
+one left in different components, so no link between components is lost. From then on components are
+joined, not documents.
 """
 
 from __future__ import annotations
@@ -32,6 +37,9 @@ from pollengrid.llm.rarity import bucket_counts, bucket_of
 from pollengrid.llm.storage import WorkTables, stored
 from pollengrid.llm.text import blocks, mix, shingles_of, words_of
 
+MANY_HOLDERS = 24  # a shingle in more prefixes than this counts as common
+COMMON_SHINGLES = 1 << 20  # how many of those, the most common first, are put last in the order
+_HASH_BITS = 56
 _PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, prefix_key long, sketch binary, prefix array<long>"
 
 
@@ -49,23 +57,40 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     def fingerprints(column: pa.Array) -> np.ndarray:
         return shingles_of(*words_of(column), shingle_words)[0]
 
-    common = spark.sparkContext.broadcast(_rank(bucket_counts(texts.select("text"), fingerprints)))
+    ranks = spark.sparkContext.broadcast(_rank(bucket_counts(texts.select("text"), fingerprints)))
 
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
+    def sets(column: pa.Array, common: KeyFilter | None = None) -> Iterator[np.ndarray]:
         """Each text's distinct shingles, rarest first."""
         shingles, offsets = shingles_of(*words_of(column), shingle_words)
-        ordered = (common.value[bucket_of(shingles)] << np.uint64(56)) | (shingles >> np.uint64(8))
+        rank, shingles = ranks.value[bucket_of(shingles)], shingles >> np.uint64(64 - _HASH_BITS)
+        if common:
+            rank = rank + np.uint64(128) * common.may_have(shingles.view(np.int64))
+        ordered = (rank << np.uint64(_HASH_BITS)) | shingles
         for start, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             yield np.unique(ordered[start:stop])
 
+    def prefix_of(own: np.ndarray) -> np.ndarray:
+        return own[: len(own) - -(-len(own) * percent // 100) + 1] if len(own) else own
+
+    def first_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in blocks(batch.column(0)):
+                held = np.concatenate([prefix_of(own) for own in sets(batch.column(0).slice(start, stop - start))])
+                keys, holders = np.unique(held & np.uint64((1 << _HASH_BITS) - 1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(holders)], ["key", "holders"])
+
+    holders = texts.select("text").mapInArrow(first_prefixes, "key long, holders long").groupBy("key").agg(F.sum("holders").alias("holders"))
+    common_keys = holders.where(F.col("holders") > MANY_HOLDERS).orderBy(F.col("holders").desc(), "key").limit(COMMON_SHINGLES)
+    common = spark.sparkContext.broadcast(KeyFilter(tables.stored(common_keys.select("key"), "common-shingles")))
+
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in blocks(batch.column(1)):
                 part = batch.slice(start, stop - start)
                 sizes, keys, sketches, prefixes = [], [], [], []
-                for own in sets(part.column(1)):
+                for own in sets(part.column(1), common.value):
                     n = len(own)
-                    prefix = own[: n - -(-n * percent // 100) + 1] if n else own
+                    prefix = prefix_of(own)
                     mixed = mix(own)
                     sizes.append(n)
                     keys.append((mixed.sum(), mix(mixed ^ np.uint64(0x5851F42D4C957F2D)).sum(), mix(prefix).sum()))
@@ -175,15 +200,19 @@ def similar_documents(documents: DataFrame, shingle_words: int = 5, percent: int
     )
     second_links = verified(open_pairs)
     tables.drop(held)
-    found = connected_components(first_links.unionByName(second_links))
+    for end in ("a", "b"):
+        part = reached.select(F.col("unit").alias(end), F.col("component").alias("part"))
+        second_links = second_links.join(part, end, "left").withColumn(end, F.coalesce("part", end)).drop("part")
+    joined_parts = connected_components(second_links.distinct()).select(F.col("id").alias("part"), "component")
 
-    unit_components = units.join(found.withColumnRenamed("id", "unit"), "unit", "left").select(*set_key, F.coalesce("component", "unit").alias("component_id"))
+    parts = units.join(reached, "unit", "left").select(*set_key, F.coalesce("component", "unit").alias("part"))
+    unit_components = parts.join(joined_parts, "part", "left").select(*set_key, F.coalesce("component", "part").alias("component_id"))
     return profiles.join(unit_components, set_key, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _rank(counts: np.ndarray) -> np.ndarray:
-    """Occurrences on a logarithmic scale of 0 to 255, an eighth of a doubling a step."""
-    return np.minimum(8 * np.log2(counts + 1.0), 255).astype(np.uint64)
+    """Occurrences on a logarithmic scale of 0 to 127, a quarter of a doubling a step."""
+    return np.minimum(4 * np.log2(counts + 1.0), 127).astype(np.uint64)
 
 
 def _sketch(shingles: np.ndarray) -> bytes:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20  # documents are handled in blocks of about this many bytes
+BLOCK_BYTES = 1 << 20  # documents are handled in blocks of about this many bytes
 END = 10  # line feed: closes each document in a block; never part of a word
 
 _SPACES = np.zeros(256, bool)
