@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pollengrid import model as M
 from pollengrid.jobs import inputs
-from pollengrid.jobs.sql_parts import MESSAGES, NOW_SQL, SILVER_NEWEST, nan_safe, with_ctes
+from pollengrid.jobs.sql_parts import MESSAGES, NOW_SQL, PLACES, SILVER_NEWEST, SPECIES, nan_safe, with_ctes
 from pollengrid.operators import grid, history, quality
+from pollengrid.plans import alerts as A
 from pollengrid.plans import refresh as R
 from pollengrid.sources.session import new_work_dir
 from pollengrid.sources.snapshot import VersionedTable
@@ -233,3 +234,78 @@ FORECAST_SKILL_SQL = nan_safe(
         FROM per_run r JOIN archive a USING (latitude, longitude, constituent_type, valid_time)
         WHERE r.start_date < a.start_date GROUP BY ALL"""
 )
+
+
+def season_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Start, middle and end of each species' season at every grid point, by year."""
+    return history.season_calendar(inputs.grib_messages(spark, root))
+
+
+SEASON_CALENDAR_SQL = nan_safe(
+    with_ctes(MESSAGES, _READINGS) + """,
+        levels AS (
+          SELECT latitude, longitude, constituent_type, CAST(valid_time AS DATE) AS day, avg(greatest(constituent_value, 0)) AS level
+          FROM archive GROUP BY ALL),
+        totals AS (
+          SELECT latitude, longitude, constituent_type, year(day) AS year, count(*) AS days, sum(level) AS total FROM levels GROUP BY ALL),
+        sums AS (
+          SELECT t.*, a.day, (SELECT sum(level) FROM levels b WHERE b.latitude = a.latitude AND b.longitude = a.longitude
+            AND b.constituent_type = a.constituent_type AND year(b.day) = year(a.day) AND b.day <= a.day) + 1e-9 * total AS so_far
+          FROM levels a JOIN totals t ON t.latitude = a.latitude AND t.longitude = a.longitude
+            AND t.constituent_type = a.constituent_type AND t.year = year(a.day))
+        SELECT latitude, longitude, constituent_type, CAST(year AS INTEGER) AS year, days, total,
+          min(day) FILTER (WHERE total > 0 AND so_far > 0.05 * total) AS start_day,
+          min(day) FILTER (WHERE total > 0 AND so_far > 0.5 * total) AS middle_day,
+          min(day) FILTER (WHERE total > 0 AND so_far > 0.95 * total) AS end_day
+        FROM sums GROUP BY latitude, longitude, constituent_type, year, days, total"""
+)
+
+
+def alert_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts that the refresh makes new, raises, lowers or cancels, for every place of the replaced forecast. A rejected
+    run leaves the forecast as it was and so changes nothing."""
+    before = inputs.live_forecast(spark, root)
+    return A.alert_changes(inputs.places(spark, root), before, refresh_forecast(spark, root), inputs.species(spark))
+
+
+def _periods(name: str, table: str) -> str:
+    return f"""
+{name}_hours AS (
+  SELECT latitude, longitude, constituent_type, start_date + forecast_time * INTERVAL 1 HOUR AS t, max(constituent_value) AS v, medium, high
+  FROM {table} JOIN species USING (constituent_type) WHERE NOT isnan(constituent_value) AND constituent_value > medium GROUP BY ALL),
+{name}_marked AS (
+  SELECT s.*, NOT EXISTS (SELECT 1 FROM {name}_hours b WHERE b.latitude = s.latitude AND b.longitude = s.longitude
+    AND b.constituent_type = s.constituent_type AND b.t = s.t - INTERVAL 1 HOUR) AS opens FROM {name}_hours s),
+{name}_numbered AS (
+  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY latitude, longitude, constituent_type, minute(t) ORDER BY t) AS period FROM {name}_marked),
+{name}_periods AS (
+  SELECT latitude, longitude, constituent_type, min(t) AS first_time, max(t) AS last_time, list(t) AS hours,
+    CASE WHEN max(v) > high THEN 'Very High' ELSE 'High' END AS band
+  FROM {name}_numbered GROUP BY latitude, longitude, constituent_type, minute(t), period, high)"""
+
+
+ALERT_CHANGES_SQL = nan_safe(
+    with_ctes(SPECIES, PLACES) + f""",
+refreshed AS ({REFRESH_FORECAST_SQL}),
+{_periods('old', 'live_forecast')},
+{_periods('new', 'refreshed')},
+met AS (
+  SELECT n.*, o.first_time AS old_first_time, o.band AS old_band FROM new_periods n JOIN old_periods o
+    ON o.latitude = n.latitude AND o.longitude = n.longitude AND o.constituent_type = n.constituent_type AND list_has_any(o.hours, n.hours)),
+compared AS (
+  SELECT n.latitude, n.longitude, n.constituent_type, n.first_time, n.last_time, n.band, max(m.old_band = 'Very High') AS was_very_high
+  FROM new_periods n LEFT JOIN met m USING (latitude, longitude, constituent_type, first_time) GROUP BY ALL),
+changes AS (
+  SELECT latitude, longitude, constituent_type, first_time, last_time,
+    CASE WHEN was_very_high IS NULL THEN 'new' WHEN was_very_high THEN 'lowered' ELSE 'raised' END AS change, band,
+    CASE WHEN was_very_high THEN 'Very High' WHEN NOT was_very_high THEN 'High' END AS old_band
+  FROM compared WHERE was_very_high IS NULL OR was_very_high <> (band = 'Very High')
+  UNION ALL
+  SELECT latitude, longitude, constituent_type, first_time, last_time, 'cancelled', band, band FROM old_periods o
+  WHERE NOT EXISTS (SELECT 1 FROM met m WHERE m.latitude = o.latitude AND m.longitude = o.longitude
+      AND m.constituent_type = o.constituent_type AND m.old_first_time = o.first_time)
+    AND first_time <= (SELECT max(start_date + forecast_time * INTERVAL 1 HOUR) FROM refreshed)
+    AND last_time >= (SELECT min(start_date + forecast_time * INTERVAL 1 HOUR) FROM refreshed))
+SELECT geoname_id, constituent_type, first_time, last_time, change, band, old_band
+FROM places JOIN changes c ON c.latitude = grid_latitude AND c.longitude = grid_longitude"""
+)

@@ -270,3 +270,34 @@ POPULATION_EXPOSURE_SQL = nan_safe(
           CAST(sum(coalesce(population, 0)) AS BIGINT) AS residents
         FROM per_place LEFT JOIN species USING (constituent_type) GROUP BY ALL"""
 )
+
+
+def alert_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Connected warning areas by day and species, with the people who live there."""
+    return A.alert_areas(inputs.places(spark, root), inputs.live_forecast(spark, root), inputs.species(spark))
+
+
+ALERT_AREAS_SQL = nan_safe(
+    with_ctes(SPECIES, PLACES).replace("WITH ", "WITH RECURSIVE ", 1) + f""",
+        severe AS (
+          SELECT CAST({vt_sql()} AS DATE) AS day, constituent_type, latitude, longitude, max(constituent_value) AS v, low, medium, high
+          FROM live_forecast JOIN species USING (constituent_type)
+          WHERE NOT isnan(constituent_value) AND constituent_value > medium GROUP BY ALL),
+        reach AS (
+          SELECT day, constituent_type, latitude, longitude, latitude AS to_latitude, longitude AS to_longitude FROM severe
+          UNION
+          SELECT r.day, r.constituent_type, r.latitude, r.longitude, s.latitude, s.longitude FROM reach r JOIN severe s
+            ON s.day = r.day AND s.constituent_type = r.constituent_type
+            AND abs(s.latitude - r.to_latitude) <= 0.1 AND abs(s.longitude - r.to_longitude) <= 0.1),
+        member AS (
+          SELECT day, constituent_type, latitude, longitude, min((to_latitude, to_longitude)) AS area FROM reach GROUP BY ALL),
+        living AS (SELECT grid_latitude, grid_longitude, count(*) AS n, sum(coalesce(population, 0)) AS people FROM places GROUP BY ALL),
+        areas AS (
+          SELECT day, constituent_type, area, count(*) AS cells, max(v) AS peak, low, medium, high,
+            CAST(coalesce(sum(n), 0) AS BIGINT) AS places, CAST(coalesce(sum(people), 0) AS BIGINT) AS residents
+          FROM member JOIN severe USING (day, constituent_type, latitude, longitude)
+            LEFT JOIN living ON grid_latitude = latitude AND grid_longitude = longitude
+          GROUP BY ALL)
+        SELECT day, constituent_type, area[1] AS latitude, area[2] AS longitude, cells, peak, {_BAND.format(v='peak')} AS band, places, residents
+        FROM areas"""
+)

@@ -8,7 +8,7 @@ combines before the shuffle, and gives the same history in whatever order runs a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollengrid.functions.time import reference_time, valid_time
@@ -79,3 +79,30 @@ def forecast_skill(messages: DataFrame) -> DataFrame:
     return errors.where("nth > 1").groupBy("constituent_type", "hours_older").agg(
         F.count("*").alias("pairs"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mean_abs_error")
     )
+
+
+def season_calendar(messages: DataFrame) -> DataFrame:
+    """When each species' season began, reached its middle and ended at every grid point, by calendar year (UTC): the first
+    days up to which the daily means add up to 5, 50 and 95 percent of the year's total. Days without a value have no
+    mean, negative values count as 0, and a year whose total is 0 has no season.
+
+    A sum counts as reaching its share if it falls short by less than a billionth of the total, which the order of
+    adding can make up."""
+    series = ["latitude", "longitude", "constituent_type", "year"]
+    day = F.col("valid_time").cast("date")
+    levels = (
+        forecast_archive(messages)
+        .groupBy(*series[:3], day.alias("day"))
+        .agg(F.avg(F.greatest("constituent_value", F.lit(0.0))).alias("level"))
+        .withColumn("year", F.year("day"))
+    )
+    year = Window.partitionBy(*series)
+    so_far = F.sum("level").over(year.orderBy("day")).alias("so_far")
+    sums = levels.select(*series, "day", so_far, F.sum("level").over(year.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"))
+
+    def reached(share: float) -> Column:
+        return F.min(F.when((F.col("total") > 0) & (F.col("so_far") > (share - 1e-9) * F.col("total")), F.col("day")))
+
+    return sums.groupBy(*series).agg(
+        F.count("*").alias("days"), F.max("total").alias("total"), reached(0.05).alias("start_day"), reached(0.5).alias("middle_day"), reached(0.95).alias("end_day")
+    )

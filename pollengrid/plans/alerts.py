@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pollengrid.functions.time import local_time_known, valid_time, zone_or_utc
 from pollengrid.functions.values import nan_to_null, severity_band
+from pollengrid.operators.areas import connected_areas
 from pollengrid.operators.joins import lookup_join
 from pollengrid.operators.series import CELL, CELL_SPECIES, with_species
 
@@ -72,3 +73,50 @@ def population_exposure(places: DataFrame, forecast: DataFrame, dim: DataFrame)
     return with_species(faced, dim).groupBy("country_code", "day", "constituent_type", _band("value").alias("band")).agg(
         F.sum("places").alias("places"), F.sum("residents").alias("residents")
     )
+
+
+def alert_areas(places: DataFrame, forecast: DataFrame, dim: DataFrame) -> DataFrame:
+    """Connected areas of grid points whose greatest value of a UTC day is above the species' medium threshold, by day and
+    species: the area's first grid point, its size and peak, and the places and residents in it. An unknown species has
+    none. Places are added up by grid point before they meet the areas."""
+    when = valid_time(F.col("start_date"), F.col("forecast_time")).cast("date")
+    daily = forecast.groupBy(when.alias("day"), *CELL_SPECIES).agg(F.max(nan_to_null(F.col("constituent_value"))).alias("value"))
+    severe = with_species(daily, dim).where(F.col("value") > F.col("medium")).select("day", *CELL_SPECIES, "value", "low", "medium", "high")
+    living = places.groupBy(*(F.col(c).alias(d) for c, d in zip(_GRID_POINT, CELL))).agg(
+        F.count("*").alias("places"), F.sum(F.coalesce("population", F.lit(0))).alias("residents")
+    )
+    points = lookup_join(connected_areas(severe, ["day", "constituent_type"]), living, CELL, "left")
+    areas = points.groupBy("area", "low", "medium", "high").agg(
+        F.count("*").alias("cells"), F.max("value").alias("peak"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("places", "residents"))
+    )
+    return areas.select("area.day", "area.constituent_type", "area.latitude", "area.longitude", "cells", "peak", _band("peak").alias("band"), "places", "residents")
+
+
+def alert_changes(places: DataFrame, before: DataFrame, after: DataFrame, dim: DataFrame) -> DataFrame:
+    """What subscribers of a place should hear when the forecast `after` replaces `before`: severe periods that are new,
+    raised, lowered or cancelled. Periods are the same alert if they share an hour; one that met several is compared with
+    the highest of them. A period outside the hours that `after` covers has passed or isn't known yet, so it isn't cancelled.
+
+    Periods are compared per grid point; places only look up the outcome."""
+    old = severe_periods(before, dim).select(*CELL_SPECIES, *(F.col(c).alias(f"old_{c}") for c in ("first_time", "last_time", "band")))
+    new = severe_periods(after, dim).select(*CELL_SPECIES, "first_time", "last_time", "band")
+    same_minute = F.pmod(F.timestamp_diff("MICROSECOND", F.col("old_first_time"), F.col("first_time")), F.lit(_HOUR)) == 0
+    meets = (F.col("first_time") <= F.col("old_last_time")) & (F.col("old_first_time") <= F.col("last_time")) & same_minute
+
+    def level(band: str) -> Column:
+        return F.array_position(F.array(*map(F.lit, ["Low", "Medium", "High", "Very High"])), F.col(band))
+
+    met = new.join(old, CELL_SPECIES).where(meets)
+    highest = met.groupBy(*CELL_SPECIES, "first_time").agg(F.max_by("old_band", level("old_band")).alias("old_band"))
+    change = F.when(F.col("old_band").isNull(), "new").when(level("band") > level("old_band"), "raised").when(level("band") < level("old_band"), "lowered")
+    listed = new.join(highest, [*CELL_SPECIES, "first_time"], "left").withColumn("change", change).where("change IS NOT NULL")
+
+    when = valid_time(F.col("start_date"), F.col("forecast_time"))
+    covered = after.agg(F.min(when).alias("from_time"), F.max(when).alias("to_time"))
+    gone = old.join(met.select(*CELL_SPECIES, "old_first_time").distinct(), [*CELL_SPECIES, "old_first_time"], "left_anti")
+    gone = gone.join(F.broadcast(covered), (F.col("old_first_time") <= F.col("to_time")) & (F.col("old_last_time") >= F.col("from_time")))
+    gone = gone.select(*CELL_SPECIES, F.col("old_first_time").alias("first_time"), F.col("old_last_time").alias("last_time"), F.col("old_band").alias("band"), "old_band", F.lit("cancelled").alias("change"))
+
+    changes = listed.unionByName(gone).withColumnsRenamed(dict(zip(CELL, _GRID_POINT)))
+    found = lookup_join(places.select("geoname_id", *_GRID_POINT), changes, _GRID_POINT)
+    return found.select("geoname_id", "constituent_type", "first_time", "last_time", "change", "band", "old_band")

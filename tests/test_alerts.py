@@ -1,10 +1,12 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from pollengrid.model import FORECAST_SCHEMA, species_dimension
 from pollengrid.operators.geo import nearest_cell
 from pollengrid.operators.search import unresolved_names
-from pollengrid.plans.alerts import alert_periods, population_exposure
+from pollengrid.plans.alerts import alert_areas, alert_changes, alert_periods, population_exposure
 from tests.test_series import LAT, LON, T0, _places
 
 
@@ -48,3 +50,36 @@ def test_points_without_coordinates_end_the_search(spark):
     points = spark.createDataFrame([(1, 60.1, 24.9), (2, None, 24.9), (3, 60.1, float("nan"))], "k int, latitude double, longitude double")
     grid = spark.createDataFrame([(Decimal("60.150000"), Decimal("24.950000"))], "latitude decimal(9,6), longitude decimal(9,6)")
     assert [r["k"] for r in nearest_cell(points, grid, key="k").collect()] == [1]
+
+
+def _grid(points, species="Alnus", hour=0, value=150.0):
+    return [(T0, T0, species, Decimal(lat), Decimal(lon), value, hour) for lat, lon in points]
+
+
+def test_areas_follow_chains_and_diagonals(spark):
+    # A chain that winds back, with a step of a half cell; a point 0.2 degrees off; another day and species.
+    chain = [("60.05", "24.05"), ("60.05", "24.15"), ("60.15", "24.25"), ("60.25", "24.2"), ("60.35", "24.1"), ("60.35", "24.0"), ("60.45", "23.9")]
+    rows = _grid(chain) + _grid(chain[:1], value=999.0) + _grid([("60.05", "24.45"), ("59.85", "24.05")]) + _grid([("60.15", "24.35")], "Betula") + _grid([("60.15", "24.35")], hour=24)
+    rows += _grid([("60.15", "24.35")], value=100.0) + _grid([("60.15", "24.35")], "Unknown", value=9e9) + _grid([("60.15", "24.35")], value=float("nan"))
+    places = _places(spark).select("geoname_id", "population", F.lit("60.25").cast("decimal(9,6)").alias("grid_latitude"), F.lit("24.2").cast("decimal(9,6)").alias("grid_longitude"))
+    found = alert_areas(places, spark.createDataFrame(rows, FORECAST_SCHEMA), species_dimension(spark)).collect()
+    got = {((r["day"] - T0.date()).days, r["constituent_type"], float(r["latitude"]), float(r["longitude"])): tuple(r)[4:] for r in found}
+    alone = (1, 150.0, "High", 0, 0)
+    assert len(found) == len(got)
+    assert got == {
+        (0, "Alnus", 60.05, 24.05): (7, 999.0, "Very High", 1, 100), (0, "Alnus", 60.05, 24.45): alone, (0, "Alnus", 59.85, 24.05): alone,
+        (0, "Betula", 60.15, 24.35): alone, (1, "Alnus", 60.15, 24.35): alone,
+    }
+
+
+def test_only_changed_alerts_are_news(spark):
+    def forecast(values):
+        return spark.createDataFrame(_rows("Alnus", values), FORECAST_SCHEMA)
+
+    high, top, low = 150.0, 300.0, 1.0
+    before = forecast({0: high, 10: high, 11: high, 20: top, 30: high, 32: top, 40: high, 50: high, 99: high})
+    after = forecast({5: low, 11: high, 12: high, 20: high, 30: top, 31: top, 32: top, 40: top, 60: high, 70: low})
+    found = alert_changes(_places(spark), before, after, species_dimension(spark)).collect()
+    got = sorted(((r["first_time"] - T0).total_seconds() / 3600, (r["last_time"] - T0).total_seconds() / 3600, *tuple(r)[4:]) for r in found)
+    assert got == [(20, 20, "lowered", "High", "Very High"), (40, 40, "raised", "Very High", "High"), (50, 50, "cancelled", "High", "High"), (60, 60, "new", "High", None)]
+    assert alert_changes(_places(spark), before, before.union(before), species_dimension(spark)).count() == 0

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from pollengrid.model import MESSAGE_SCHEMA
-from pollengrid.operators.history import add_runs, forecast_archive, forecast_skill, newest_readings, readings
+from pollengrid.operators.history import add_runs, forecast_archive, forecast_skill, newest_readings, readings, season_calendar
 
 DAY = dt.datetime(2026, 3, 28)
 
@@ -49,3 +49,13 @@ def test_skill_compares_each_run_once(spark, runs):
     rows = [tuple(r) for r in forecast_skill(spark.createDataFrame(messages, MESSAGE_SCHEMA)).collect()]
     # Hours 24 and 27 have both runs: 2 against 3 and 5, and ten times as much at the other point.
     assert rows == [("Alnus", 24, 4, pytest.approx((-1 - 3 - 10 - 30) / 4), pytest.approx(11.0))]
+
+
+def test_season_is_found_by_shares_of_the_year(spark):
+    days = [(28, -5.0), (29, 1.0), (30, 9.0), (31, 10.0)]
+    messages = [m for day, v in days for m in _run(day, [v, v, None], 24 * day)]
+    messages += _run(28, [0.0], 1, "Betula") + messages[:2]
+    got = {(r["constituent_type"], float(r["longitude"])): tuple(r)[3:] for r in season_calendar(spark.createDataFrame(messages, MESSAGE_SCHEMA)).collect()}
+    date = {day: dt.date(2026, 3, day) for day, _ in days}
+    assert got[("Alnus", 24.05)] == (2026, 4, 20.0, date[29], date[30], date[31])
+    assert got[("Betula", 24.05)] == (2026, 1, 0.0, None, None, None)
