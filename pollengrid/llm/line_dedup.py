@@ -1,19 +1,14 @@
 """Line dedup: removes lines that nearly repeat an earlier line of the corpus.
 
-An exact set-similarity join written in DataFrame functions. A line is a set of tokens,
-ordered by how rare they are in the corpus. Two lines that match must share one of their
-rarest few tokens (the prefix), so only those meet; pairs are filtered by length and by the
-position of the shared token, and those left are verified on their whole sets. The later
-line of a match goes.
-
-Tokens are short phrases: a line is cut at the blanks after words that end in s, d, n or a
-punctuation mark, which gives about three words a phrase. The cuts depend on nearby
-text only, so an edit changes one or two phrases and leaves the others alike. Phrases are far
-rarer than words, and there are fewer of them than of overlapping word shingles. Counts single
-out the common phrases; among the others the longer one is taken to be rarer.
+An exact set-similarity join written in DataFrame functions. A line is the set of its words,
+ordered by how rare they are in the corpus. Two lines that match must share two words that
+follow each other in both orders among their rarest ones (the prefix), so only lines with such a pair in common
+meet. Pairs of words are far rarer than words, of which every large corpus repeats most. Lines that meet
+are filtered by length and by the position of the shared pair, and those left are verified on their whole sets.
+The later line of a match goes.
 
 Repeated lines come in families of thousands, so pairs within a family are never listed:
-each line is first compared with the earliest line that shares a token, and only lines that
+each line is first compared with the earliest line that shares a pair of words, and only lines that
 this doesn't settle meet all their earlier candidates.
 """
 
@@ -21,75 +16,74 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollengrid.llm.storage import WorkTables, stored
 
 MIN_CHARS = 25
 _BUCKETS = 1 << 16
-_PHRASE_END = "(?<=[sdn.,;:!?]) "
-_SKETCH = "aggregate(phrases, 0L, (bits, phrase) -> bits ^ shiftleft(1L, cast(phrase & 63 as int)))"
+_SKETCH = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, cast(token & 63 as int)))"
 
 
-def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
+def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = ("doc_id", "text"), min_chars: int = MIN_CHARS) -> DataFrame:
     """The columns `keep` of `documents`, its text without the lines that match an earlier one, and
     n_lines and n_removed. One row per row of the input.
 
     Lines are parted by line feeds. Earlier means a smaller doc_id, then a smaller line
-    number. Lines match when 100 * shared phrases >= `percent` * all their phrases. Lines of
-    fewer than 25 characters are too short to tell a copy from chance and always stay. A
-    null text stays null and has no lines; rows without a doc_id are left as they are and match
+    number. Lines match when 100 * shared words >= `percent` * all their words, in lower case and each counted once;
+    `percent` is at least 75. Lines of fewer than `min_chars` characters are too short to tell a copy from chance;
+    they and blank lines always stay. A null text stays null and has no lines; rows without a doc_id are left as they are and match
     nothing; rows that repeat a doc_id count as one document at each line that they share."""
+    if not 75 <= percent <= 100:
+        raise ValueError("percent must be from 75 to 100")
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     tables = WorkTables()
-    line, other = ["doc_id", "line_no"], ["other_doc_id", "other_line_no"]
+    line, facts = ["doc_id", "line_no"], ["doc_id", "line_no", "n", "sketch"]
     place = F.struct(*line)
     split_lines = (
         texts.where("doc_id IS NOT NULL")
         .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.length("line") >= MIN_CHARS)
-        .select(*line, F.xxhash64("line").alias("line_key"), F.array_distinct(F.transform(F.split("line", _PHRASE_END), _token)).alias("phrases"))
+        .where((F.length("line") >= min_chars) & F.col("line").rlike(r"\S"))
+        .select(*line, F.xxhash64("line").alias("line_key"), "line")
     )
     split_lines = tables.stored(split_lines, "split-lines")
-    copied = split_lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    lines = (
-        split_lines.join(copied.select("line_key", "first"), "line_key", "left")
-        .select(*line, "line_key", "phrases", F.coalesce(place > F.col("first"), F.lit(False)).alias("is_repeat"))
-    )
-    lines = tables.stored(lines, "lines")
+    copied = split_lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    repeats = tables.stored(split_lines.select(*line, "line_key").join(copied, "line_key").where(place > F.col("first")).select(*line, "line_key"), "repeats")
+    distinct = split_lines.join(copied, "line_key", "left").where(F.col("first").isNull() | (place == F.col("first"))).drop("first")
+    distinct = tables.stored(distinct, "distinct-lines")
     tables.drop(split_lines)
-    repeats, distinct = lines.where("is_repeat").select(*line, "line_key"), lines.where("NOT is_repeat").drop("is_repeat")
 
-    n = F.size("phrases")
-    prefix = F.slice(F.sort_array(_rarest_first(distinct)), F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)
-    facts = ["n", "at", "sketch"]
-    held = distinct.select(*line, n.alias("n"), F.expr(_SKETCH).alias("sketch"), F.posexplode(prefix).alias("at", "phrase"))
-    holders = held.groupBy("phrase").agg(F.min(F.struct(*line, *facts)).alias("first"), F.count("*").alias("times"))
-    shared = tables.stored(held.join(holders.where("times > 1").drop("times"), "phrase"), "shared-phrases")
+    ordered = distinct.select("line_key", F.sort_array(_by_rarity(distinct)).alias("tokens"))
+    prefixes = ordered.select("line_key", F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"), percent)).alias("tokens"))
+    held = prefixes.select("line_key", F.posexplode(_pairs("tokens")).alias("at", "pair"))
+    held = held.withColumn("times", F.count("*").over(Window.partitionBy("pair"))).where("times > 1").drop("times")
+    held = tables.stored(held, "shared-pairs")
+    met_lines = distinct.join(held.select("line_key").distinct(), "line_key", "left_semi")
+    met_lines = tables.stored(met_lines.withColumn("tokens", _tokens("line")).select(*line, "line_key", F.size("tokens").alias("n"), F.expr(_SKETCH).alias("sketch"), "line"), "met-lines")
+    tables.drop(distinct)
+    shared = tables.stored(held.join(met_lines.drop("line"), "line_key"), "shared-pairs")
+    tables.drop(held)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The lines of `pairs` whose whole phrase set matches that of the other line."""
+        """The lines of `pairs` (line_key, other_key) whose whole word set matches that of the other line."""
         pairs = tables.stored(pairs.distinct(), "line-pairs")
-        ends = pairs.select(*line).unionByName(pairs.select(*(F.col(f"other_{c}").alias(c) for c in line))).distinct()
-        sets = tables.stored(distinct.join(ends, line, "left_semi"), "candidate-lines")
-        others = sets.select(*(F.col(c).alias(f"other_{c}") for c in [*line, "phrases"]))
-        both = F.size(F.array_intersect("phrases", "other_phrases"))
-        matched = pairs.join(sets, line).join(others, other)
-        matched = matched.where(100 * both >= percent * (F.size("phrases") + F.size("other_phrases") - both))
+        ends = pairs.select("line_key").union(pairs.select("other_key")).distinct()
+        sets = tables.stored(met_lines.join(ends, "line_key", "left_semi").select(*line, "line_key", F.array_distinct(_words("line")).alias("words")), "candidate-lines")
+        others = sets.select(F.col("line_key").alias("other_key"), F.col("words").alias("other_words"))
+        both = F.size(F.array_intersect("words", "other_words"))
+        matched = pairs.join(sets, "line_key").join(others, "other_key")
+        matched = matched.where(100 * both >= percent * (F.size("words") + F.size("other_words") - both))
         return tables.stored(matched.select(*line, "line_key").distinct(), "matched-lines")
 
-    later = shared.where(place > F.struct("first.doc_id", "first.line_no"))
-    near = later.select("phrase", *line, *facts, *(F.col(f"first.{c}").alias(f"other_{c}") for c in [*line, *facts]))
-    settled = verified(near.where(_may_match(percent)).select(*line, *other))
+    other = {c: f"other_{c}" for c in [*facts, "at"]} | {"line_key": "other_key"}
+    first = shared.groupBy("pair").agg(F.min(F.struct(*facts, "at", "line_key")).alias("first"))
+    first = first.select("pair", *(F.col(f"first.{c}").alias(o) for c, o in other.items()))
+    is_later = F.struct(*(other[c] for c in line)) < place
+    settled = verified(shared.join(first, "pair").where(is_later).where(_may_match(percent)).select("line_key", "other_key"))
 
-    open_lines = later.select("phrase", *line, *facts).join(settled.select(*line), line, "left_anti")
-    met = (
-        open_lines.join(shared.select("phrase", *(F.col(c).alias(f"other_{c}") for c in [*line, *facts])), "phrase")
-        .where(F.struct(*other) < place)
-        .where(_may_match(percent))
-        .select(*line, *other)
-    )
+    open_lines = shared.join(settled.select("line_key"), "line_key", "left_anti")
+    met = open_lines.join(shared.withColumnsRenamed(other), "pair").where(is_later).where(_may_match(percent)).select("line_key", "other_key")
     removed = repeats.unionByName(settled).unionByName(verified(met))
     removed = stored(removed.groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "line_key")).alias("removed")), "removed-lines")
     tables.drop_all()
@@ -109,30 +103,50 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     )
 
 
-def _token(phrase: Column) -> Column:
-    """A phrase as a 64-bit number, by which lines are verified: 61 bits of its hash under 3 bits that are
-    smaller the longer it is."""
-    shortness = 7 - F.least(F.lit(7), F.floor(F.length(phrase) / 6).cast("long"))
-    return F.shiftleft(shortness, 61).bitwiseOR(F.shiftrightunsigned(F.xxhash64(phrase), 3))
+def _words(line: str) -> Column:
+    return F.filter(F.split(F.lower(line), r"[ \t\x0B\f\r]+"), lambda word: word != "")
+
 
+def _tokens(line: str) -> Column:
+    """A line's distinct words as 64-bit numbers."""
+    return F.array_distinct(F.transform(_words(line), lambda word: F.xxhash64(word)))
 
-def _rarest_first(lines: DataFrame) -> Column:
-    """A line's phrases as numbers that sort by rarity: common phrases last, by doublings of their
-    count, and longer ones first. The numbers serve to find pairs only: they hold 58 bits of a phrase. Occurrences are counted in a fixed number of buckets over all lines;
-    a phrase is common if its bucket holds more than twice the average."""
-    bucket = F.expr(f"pmod(phrase, {_BUCKETS})")
-    counts = lines.select(F.explode("phrases").alias("phrase")).groupBy(bucket.alias("bucket")).count().collect()
+
+def _by_rarity(lines: DataFrame) -> Column:
+    """A line's distinct words as numbers that sort by rarity: common words last, by doublings of their
+    count. The numbers serve to find pairs of lines only: they hold 58 bits of a word's hash. Occurrences are
+    counted in a fixed number of buckets over all lines; a word is common if its bucket holds more than twice the average."""
+    words = lines.select(F.explode(F.split(F.lower("line"), r"[ \t\x0B\f\r]+")).alias("word"))
+    bucket = F.pmod(F.xxhash64("word"), F.lit(_BUCKETS))
+    counts = words.groupBy(bucket.alias("bucket")).count().collect()
     usual = 2 * sum(row["count"] for row in counts) // _BUCKETS + 1
     steps = ["0"] * _BUCKETS
     for row in counts:
         steps[row["bucket"]] = str((row["count"] // usual).bit_length())
     table = F.split(F.lit(",".join(steps)), ",").cast("array<long>")
-    return F.transform("phrases", lambda p: F.shiftleft(F.get(table, F.pmod(p, F.lit(_BUCKETS))), 58) + F.shiftrightunsigned(p, 6))
+    return F.transform(_tokens("line"), lambda t: F.shiftleft(F.get(table, F.pmod(t, F.lit(_BUCKETS))), 58) + F.shiftrightunsigned(t, 6))
+
+
+def _prefix_size(n: Column, percent: int) -> Column:
+    """How many of a line's n rarest words hold a pair that follows each other in every line that matches.
+
+    Of the words that two matching lines share, two neighbours are parted only by a word that one line lacks. With
+    a such words in this line and b in the other, a pair is left among the first 2a + b + 2 words. That is most if a
+    is as large as the threshold allows, and then b."""
+    own = F.floor(n * (100 - percent) / 100)
+    return F.least(n.cast("long"), own + F.floor((n - own) * (100 - percent) / percent) + 2).cast("int")
+
+
+def _pairs(tokens: str) -> Column:
+    """Each token with the next one, hashed; a token that is alone, by itself."""
+    n = F.size(tokens)
+    firsts, seconds = F.slice(tokens, F.lit(1), F.greatest(n - 1, F.lit(1))), F.slice(tokens, F.lit(2), F.greatest(n - 1, F.lit(0)))
+    return F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
 
 
 def _may_match(percent: int) -> str:
-    """Filters on pairs of lines. Length: the smaller set must suffice. Position: so must the tokens from the
-    shared one on. Sketch: each bit that differs stands for a phrase that only one line has."""
+    """Filters on pairs of lines. Length: the smaller set must suffice. Position: so must the words from the
+    shared pair on. Sketch: each bit that differs stands for a word that only one line has."""
     room = "(least(n - at, other_n - other_at) + least(at, other_at))"
     return f"""100 * least(n, other_n) >= {percent} * greatest(n, other_n)
         AND {100 + percent} * {room} >= {percent} * (n + other_n)

@@ -83,13 +83,29 @@ def test_ngram_join_finds_every_link(spark, copies, size, percent):
 
 def test_line_dedup_keeps_first_of_similar_lines(spark):
     rng = random.Random(3)
-    base = [" ".join(f"{w}s" for w in sentence(rng, 20).split()) for _ in range(6)]
+    base = [sentence(rng, 20) for _ in range(6)]
     texts = [None, "", "short\nshort", "\n".join(base[:3]), "\n".join([base[0], "an own line that is long enough"]), edited(rng, base[1], 1) + "\n" + base[4], base[5], base[5] + "\n" + base[5]]
     got = {r["doc_id"]: r for r in dedup_lines(rows_of(spark, texts, extra=True)).collect()}
     assert [got[k]["text"] for k in range(len(texts))] == [None, "", "short\nshort", "\n".join(base[:3]), "an own line that is long enough", base[4], base[5], ""]
     assert [got[k]["n_removed"] for k in range(len(texts))] == [0, 0, 0, 0, 1, 1, 0, 2]
 
 
+def test_line_dedup_equals_comparing_all_lines(spark):
+    rng = random.Random(8)
+    lines = []
+    for size in [5, 6, 8, 9, 10, 12, 15, 20, 20, 30, 45, 80] * 4:
+        original = sentence(rng, size)
+        lines += [original, *(edited(rng, original, rng.randint(0, size // 7 + 1)) for _ in range(4)), " ".join(rng.sample(original.split(), size - size // 8))]
+    lines += ["Tab\tand  BLANKS in one line", "tab AND blanks in one LINE ", "word " * 9, "Word " * 7, " " * 40, " " * 40]
+    rng.shuffle(lines)
+    sets = [set(WORDS.findall(line.lower())) if len(line) >= 25 else set() for line in lines]
+    repeats = [any(s and 100 * len(s & t) >= 80 * len(s | t) for t in sets[:k]) for k, s in enumerate(sets)]
+    texts = ["\n".join(lines[k : k + 7]) for k in range(0, len(lines), 7)]
+    expected = ["\n".join(line for line, gone in zip(lines[k : k + 7], repeats[k : k + 7]) if not gone) for k in range(0, len(lines), 7)]
+    assert 60 < sum(repeats) < len(lines) - 60
+    assert [r["text"] for r in dedup_lines(rows_of(spark, texts)).orderBy("doc_id").collect()] == expected
+
+
 def test_line_dedup_keeps_different_lines_whose_short_hashes_agree(spark):
     # Made-up lines: the lowest 28 bits of their 32-bit hashes are equal.
     lines = "JFPJPA GPJQPI MTJKBE HTQLKQ\nMAEOKL JIQFLQ LCMKJP GTCIQQ"
