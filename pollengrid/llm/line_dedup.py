@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollengrid.llm.storage import WorkTables, stored
+from pollengrid.sources.session import broadcast_within
 
 MIN_CHARS = 25
 _BUCKETS = 1 << 16
+_BROADCAST_BYTES = 64 << 20  # keys up to this size go to all tasks, so that the lines themselves aren't shuffled
 _SKETCH = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, cast(token & 63 as int)))"
 
 
@@ -47,11 +49,12 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
         .where((F.length("line") >= min_chars) & F.col("line").rlike(r"\S"))
         .select(*line, F.xxhash64("line").alias("line_key"), "line")
     )
-    split_lines = tables.stored(split_lines, "split-lines")
+    split_lines = tables.stored(split_lines, "split-lines", "zstd")
     copied = split_lines.groupBy("line_key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    copied = broadcast_within(tables.stored(copied, "copied-lines"), _BROADCAST_BYTES)
     repeats = tables.stored(split_lines.select(*line, "line_key").join(copied, "line_key").where(place > F.col("first")).select(*line, "line_key"), "repeats")
     distinct = split_lines.join(copied, "line_key", "left").where(F.col("first").isNull() | (place == F.col("first"))).drop("first")
-    distinct = tables.stored(distinct, "distinct-lines")
+    distinct = tables.stored(distinct, "distinct-lines", "zstd")
     tables.drop(split_lines)
 
     ordered = distinct.select("line_key", F.sort_array(_by_rarity(distinct)).alias("tokens"))
@@ -59,8 +62,9 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     held = prefixes.select("line_key", F.posexplode(_pairs("tokens")).alias("at", "pair"))
     held = held.withColumn("times", F.count("*").over(Window.partitionBy("pair"))).where("times > 1").drop("times")
     held = tables.stored(held, "shared-pairs")
-    met_lines = distinct.join(held.select("line_key").distinct(), "line_key", "left_semi")
-    met_lines = tables.stored(met_lines.withColumn("tokens", _tokens("line")).select(*line, "line_key", F.size("tokens").alias("n"), F.expr(_SKETCH).alias("sketch"), "line"), "met-lines")
+    met_keys = broadcast_within(tables.stored(held.select("line_key").distinct(), "met-keys"), _BROADCAST_BYTES)
+    met_lines = distinct.join(met_keys, "line_key", "left_semi")
+    met_lines = tables.stored(met_lines.withColumn("tokens", _tokens("line")).select(*line, "line_key", F.size("tokens").alias("n"), F.expr(_SKETCH).alias("sketch"), "line"), "met-lines", "zstd")
     tables.drop(distinct)
     shared = tables.stored(held.join(met_lines.drop("line"), "line_key"), "shared-pairs")
     tables.drop(held)
@@ -68,7 +72,8 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     def verified(pairs: DataFrame) -> DataFrame:
         """The lines of `pairs` (line_key, other_key) whose whole word set matches that of the other line."""
         pairs = tables.stored(pairs.distinct(), "line-pairs")
-        ends = pairs.select("line_key").union(pairs.select("other_key")).distinct()
+        ends = tables.stored(pairs.select("line_key").union(pairs.select("other_key")).distinct(), "candidate-keys")
+        ends = broadcast_within(ends, _BROADCAST_BYTES)
         sets = tables.stored(met_lines.join(ends, "line_key", "left_semi").select(*line, "line_key", F.array_distinct(_words("line")).alias("words")), "candidate-lines")
         others = sets.select(F.col("line_key").alias("other_key"), F.col("words").alias("other_words"))
         both = F.size(F.array_intersect("words", "other_words"))

@@ -22,10 +22,10 @@ class WorkTables:
     def __init__(self) -> None:
         self._paths: list[tuple[DataFrame, str]] = []
 
-    def stored(self, df: DataFrame, purpose: str) -> DataFrame:
-        """Like the function `stored`, for a table that `drop` may remove."""
+    def stored(self, df: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
+        """Like the function `stored`, for a table that `drop` may remove. The codec zstd suits long texts."""
         path = new_work_dir(df.sparkSession, purpose)
-        table = _written(df, path)
+        table = _written(df, path, codec)
         self._paths.append((table, path))
         return table
 
@@ -41,9 +41,9 @@ class WorkTables:
         self.drop(*(table for table, _ in self._paths))
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
+def _written(df: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
     free_shuffle_files(df.sparkSession)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
