@@ -58,9 +58,9 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     tables.drop(split_lines)
 
     ordered = distinct.select("line_key", F.sort_array(_by_rarity(distinct)).alias("tokens"))
-    prefixes = ordered.select("line_key", F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"), percent)).alias("tokens"))
-    held = prefixes.select("line_key", F.posexplode(_pairs("tokens")).alias("at", "pair"))
-    held = held.withColumn("times", F.count("*").over(Window.partitionBy("pair"))).where("times > 1").drop("times")
+    prefixes = ordered.select("line_key", F.size("tokens").alias("n"), F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"), percent)).alias("tokens"))
+    held = prefixes.select("line_key", F.col("n").cast("long"), F.posexplode(_pairs("tokens")).alias("at", "pair"))
+    held = _with_partners(held.select("pair", "line_key", (F.shiftleft("n", 32) + F.col("at")).alias("size_at")), percent)
     held = tables.stored(held, "shared-pairs")
     met_keys = broadcast_within(tables.stored(held.select("line_key").distinct(), "met-keys"), _BROADCAST_BYTES)
     met_lines = distinct.join(met_keys, "line_key", "left_semi")
@@ -149,6 +149,16 @@ def _pairs(tokens: str) -> Column:
     return F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
 
 
+def _with_partners(held: DataFrame, percent: int) -> DataFrame:
+    """The rows of `held` whose pair of words is also in a line of a size that can match. If any line has such a size,
+    so has the next smaller or the next larger one. Size and position share a column, which keeps the sorted rows small."""
+    by_size = Window.partitionBy("pair").orderBy("size_at")
+    n = F.shiftright("size_at", 32)
+    sized = held.withColumn("n", n).withColumn("below", F.lag(n).over(by_size)).withColumn("above", F.lead(n).over(by_size))
+    near = (100 * F.col("below") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("above"))
+    return sized.where(near).select("pair", "line_key", F.col("size_at").bitwiseAND((1 << 32) - 1).cast("int").alias("at"))
+
+
 def _may_match(percent: int) -> str:
     """Filters on pairs of lines. Length: the smaller set must suffice. Position: so must the words from the
     shared pair on. Sketch: each bit that differs stands for a word that only one line has."""
