@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from pollengrid import model as M
 from pollengrid.jobs import inputs
-from pollengrid.jobs.sql_parts import MESSAGES, NOW_SQL, PLACES, SILVER_NEWEST, SPECIES, nan_safe, with_ctes
+from pollengrid.jobs.sql_parts import MESSAGES, NOW_SQL, PLACES, SILVER_NEWEST, SPECIES, ZONES, local_time, nan_safe, with_ctes
 from pollengrid.operators import grid, history, quality
 from pollengrid.plans import alerts as A
 from pollengrid.plans import refresh as R
-from pollengrid.sources.session import new_work_dir
+from pollengrid.sources.session import materialize, new_work_dir
 from pollengrid.sources.snapshot import VersionedTable
 
 
@@ -309,3 +309,20 @@ changes AS (
 SELECT geoname_id, constituent_type, first_time, last_time, change, band, old_band
 FROM places JOIN changes c ON c.latitude = grid_latitude AND c.longitude = grid_longitude"""
 )
+
+
+def symptom_hours(spark: SparkSession, root: str) -> DataFrame:
+    """For every place, the local hours of the day at which each species is usually high, from all landed runs."""
+    archive = materialize(forecast_archive(spark, root))
+    return A.symptom_hours(inputs.places(spark, root), archive, inputs.species(spark))
+
+
+SYMPTOM_HOURS_SQL = nan_safe(
+    with_ctes(MESSAGES, _READINGS, SPECIES, PLACES, ZONES) + f""",
+        per_place AS (
+          SELECT p.geoname_id, a.constituent_type, CAST(hour({local_time('a.valid_time', 'p.timezone')}) AS INTEGER) AS local_hour, a.constituent_value AS v
+          FROM places p JOIN archive a ON a.latitude = p.grid_latitude AND a.longitude = p.grid_longitude)
+        SELECT geoname_id, constituent_type, local_hour, count(*) AS samples, median(v) AS median_value,
+          avg(CASE WHEN v > medium THEN 1 WHEN v <= medium THEN 0 END) AS severe_share
+        FROM per_place LEFT JOIN species USING (constituent_type) GROUP BY ALL"""
+)

@@ -23,7 +23,7 @@ from pollengrid.jobs.sql_parts import (
     valid_time as vt_sql,
     with_ctes,
 )
-from pollengrid.operators import geo
+from pollengrid.operators import geo, search
 from pollengrid.operators import series as S
 from pollengrid.plans import alerts as A
 from pollengrid.plans import geocode as GC
@@ -301,3 +301,21 @@ ALERT_AREAS_SQL = nan_safe(
         SELECT day, constituent_type, area[1] AS latitude, area[2] AS longitude, cells, peak, {_BAND.format(v='peak')} AS band, places, residents
         FROM areas"""
 )
+
+
+def unreachable_places(spark: SparkSession, root: str) -> DataFrame:
+    """Places that no typed name leads to, and whether users get another place's forecast for them."""
+    return search.unreachable_places(materialize(inputs.places(spark, root)))
+
+
+UNREACHABLE_PLACES_SQL = nan_safe(
+    with_ctes(PLACES) + r""",
+        keys AS (SELECT geoname_id, lower(name) AS key FROM places UNION SELECT geoname_id, lower(ascii_name) FROM places),
+        answers AS (
+          SELECT key, p.* FROM keys JOIN places p USING (geoname_id) WHERE NOT regexp_matches(key, '^\s|\s$')
+          QUALIFY row_number() OVER (PARTITION BY key ORDER BY population DESC NULLS LAST, geoname_id) = 1)
+        SELECT p.geoname_id, p.name, p.country_code, p.population, a.geoname_id AS served_by,
+          a.grid_latitude = p.grid_latitude AND a.grid_longitude = p.grid_longitude AS same_forecast
+        FROM places p LEFT JOIN answers a ON a.key = lower(p.ascii_name)
+        WHERE p.geoname_id NOT IN (SELECT geoname_id FROM answers)"""
+)

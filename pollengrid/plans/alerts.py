@@ -120,3 +120,22 @@ def alert_changes(places: DataFrame, before: DataFrame, after: DataFrame, dim: D
     changes = listed.unionByName(gone).withColumnsRenamed(dict(zip(CELL, _GRID_POINT)))
     found = lookup_join(places.select("geoname_id", *_GRID_POINT), changes, _GRID_POINT)
     return found.select("geoname_id", "constituent_type", "first_time", "last_time", "change", "band", "old_band")
+
+
+def symptom_hours(places: DataFrame, history: DataFrame, dim: DataFrame) -> DataFrame:
+    """At which local hours of the day a species is usually high at a place: per place, species and local_hour the number
+    of values in `history` (from `forecast_archive`), their median, and the share of them above the species' medium
+    threshold, which is null for an unknown species. Hours without values give no rows.
+
+    Hours are summed up once per grid point and zone; places only look them up."""
+    zone = zone_or_utc(F.col("timezone")).alias("zone")
+    located = places.select("geoname_id", *_GRID_POINT, zone)
+    values = history.withColumnsRenamed(dict(zip(CELL, _GRID_POINT)))
+    local_hour = F.hour(local_time_known(F.col("valid_time"), F.col("zone"))).alias("local_hour")
+    zoned = lookup_join(values, located.select(*_GRID_POINT, "zone").distinct(), _GRID_POINT)
+    is_severe = (F.col("constituent_value") > F.col("medium")).cast("int")
+    hours = with_species(zoned, dim).groupBy(*_GRID_POINT, "zone", "constituent_type", local_hour).agg(
+        F.count("*").alias("samples"), F.median("constituent_value").alias("median_value"), F.avg(is_severe).alias("severe_share")
+    )
+    found = lookup_join(located, hours, [*_GRID_POINT, "zone"])
+    return found.select("geoname_id", "constituent_type", "local_hour", "samples", "median_value", "severe_share")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pollengrid.model import FORECAST_SCHEMA, species_dimension
 from pollengrid.operators.geo import nearest_cell
 from pollengrid.operators.search import unresolved_names
-from pollengrid.plans.alerts import alert_areas, alert_changes, alert_periods, population_exposure
+from pollengrid.plans.alerts import alert_areas, alert_changes, alert_periods, population_exposure, symptom_hours
 from tests.test_series import LAT, LON, T0, _places
 
 
@@ -83,3 +83,17 @@ def test_only_changed_alerts_are_news(spark):
     got = sorted(((r["first_time"] - T0).total_seconds() / 3600, (r["last_time"] - T0).total_seconds() / 3600, *tuple(r)[4:]) for r in found)
     assert got == [(20, 20, "lowered", "High", "Very High"), (40, 40, "raised", "Very High", "High"), (50, 50, "cancelled", "High", "High"), (60, 60, "new", "High", None)]
     assert alert_changes(_places(spark), before, before.union(before), species_dimension(spark)).count() == 0
+
+
+def test_symptom_hours_are_local_and_shared_by_places_of_a_zone(spark):
+    # Helsinki is two hours ahead of UTC before the clock change of 29 March 2026 and three after it.
+    def day(n, hour):
+        return dt.datetime(2026, 3, 27 + n, hour)
+
+    rows = [("Alnus", day(0, 22), 1.0), ("Alnus", day(1, 22), 101.0), ("Alnus", day(2, 21), 300.0), ("Alnus", day(3, 21), 100.0), ("Unknown", day(0, 5), -7.0)]
+    history = spark.createDataFrame([(LAT, LON, *r) for r in rows], "latitude decimal(9,6), longitude decimal(9,6), constituent_type string, valid_time timestamp_ntz, constituent_value double")
+    places = _places(spark).unionByName(_places(spark, "Nowhere/Land").withColumn("geoname_id", F.lit(8)))
+    places = places.unionByName(_places(spark).withColumn("geoname_id", F.lit(9))).unionByName(_places(spark, lat=Decimal("61.050000")).withColumn("geoname_id", F.lit(10)))
+    got = {tuple(r) for r in symptom_hours(places, history, species_dimension(spark)).collect()}
+    helsinki = {(p, "Alnus", 0, 4, 100.5, 0.5) for p in (7, 9)} | {(p, "Unknown", 7, 1, -7.0, None) for p in (7, 9)}
+    assert got == helsinki | {(8, "Alnus", 22, 2, 51.0, 0.5), (8, "Alnus", 21, 2, 200.0, 0.5), (8, "Unknown", 5, 1, -7.0, None)}
