@@ -81,7 +81,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text IS NOT NULL").distinct()
     items = stored(items.mapInArrow(item_words, f"item_id {item_type}, words array<long>, seeds array<long>"), "items").where(F.size("words") >= SEED_WORDS)
     longest = items.agg(F.coalesce(F.max(F.size("words")), F.lit(0))).first()[0]
-    wanted = spark.sparkContext.broadcast(KeyFilter(items.select(F.explode("seeds").alias("key"))))
+    seed_keys = items.select(F.explode("seeds").alias("key")).distinct()
+    wanted = spark.sparkContext.broadcast([KeyFilter(seed_keys, 256, skip_bits) for skip_bits in (0, 32)])
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,8 +90,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_similarity: float
                 part = batch.slice(start, stop - start)
                 words, offsets = words_of(part.column(1), True)
                 at, found = trigrams(words, offsets)
-                hit = wanted.value.may_have(found)
-                at, found = at[hit], found[hit]
+                for seed_filter in wanted.value:
+                    hit = seed_filter.may_have(found)
+                    at, found = at[hit], found[hit]
                 if not len(at):
                     continue
                 owner = np.searchsorted(offsets, at, side="right") - 1
