@@ -41,9 +41,11 @@ def _buckets(host: Column, path: Column) -> Column:
 
 def train_url_model(labelled: DataFrame) -> tuple[float, list[float]]:
     """Intercept and bucket weights from a small table with url and blocked (0 or 1). Rows with a null in
-    either are passed over."""
+    either are passed over; without any others the model allows every URL."""
     rows = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(F.col("blocked").cast("double").alias("label"), _buckets(host_of(F.col("url")), path_of(F.col("url"))).alias("on"))
     rows = stored(rows, "labelled-urls")
+    if rows.isEmpty():
+        return float("-inf"), [0.0] * BUCKETS
     present = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)), lambda k: F.array_contains("on", k).cast("double"))
     model = LogisticRegression(regParam=0.01, standardization=False, maxIter=50).fit(rows.select("label", array_to_vector(present).alias("features")))
     return model.intercept, model.coefficients.toArray().tolist()
