@@ -3,13 +3,16 @@ matching."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollengrid.functions.geo import haversine_km, min_distance_outside_km
+from pollengrid.functions.geo import EARTH_RADIUS_KM, haversine_km, min_distance_outside_km
 from pollengrid.functions.values import is_missing
 from pollengrid.model import EUROPEAN_COUNTRIES, FORECAST_BOX, Box
-from pollengrid.sources.session import materialize
+from pollengrid.operators.joins import lookup_join
+from pollengrid.sources.session import broadcast_within, materialize
 
 
 def filter_countries(df: DataFrame, codes=EUROPEAN_COUNTRIES, col: str = "country_code") -> DataFrame:
@@ -51,13 +54,12 @@ def _size_of(level: Column, sizes: list[float]) -> Column:
     return expr
 
 
-def _candidates(points: DataFrame, grid_levels: DataFrame, sizes: list[float], key: str) -> DataFrame:
-    """Pairs of each open point with the grid points in its 3 x 3 block of cells at
-    the point's current level, as an equi-join on (level, cell index)."""
+def _candidates(points: DataFrame, grid_levels: DataFrame, sizes: list[float], key: str, slack_km: float = 0.0) -> DataFrame:
+    """For each open point, the grid points in its 3 x 3 block of cells at its current level (an equi-join on
+    level and cell index) that are at most `slack_km` farther away than the nearest of them."""
     s = _size_of(F.col("_lvl"), sizes)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    sized = points.withColumn("_s", s)
-    cells = sized.select(
+    cells = points.select(key, "_lvl", "_plat", "_plon", s.alias("_s")).select(
         "*", F.floor(F.col("_plat") / F.col("_s")).alias("_ci"), F.floor(F.col("_plon") / F.col("_s")).alias("_cj")
     )
     block = F.explode(
@@ -69,16 +71,20 @@ def _candidates(points: DataFrame, grid_levels: DataFrame, sizes: list[float], k
     pairs = pts.join(grid_levels, ["_lvl", "_gi", "_gj"]).withColumn(
         "_dist", haversine_km(F.col("_plat"), F.col("_plon"), F.col("_glat"), F.col("_glon"))
     )
-    best = top_per_key(pairs, [key], [F.col("_dist").asc(), F.col("_glat").asc(), F.col("_glon").asc()])
+    # The pairs are made twice, so that they are never sorted or kept: once for the minimum, once to pick from them.
+    # There is one minimum per area of the map (about a million areas on the whole globe), so all tasks can have them.
+    nearest = F.broadcast(pairs.groupBy(key).agg(F.min("_dist").alias("_near")))
+    reach = F.col("_near") + F.lit(slack_km)
+    close = pairs.join(nearest, key).where(F.col("_dist") <= reach)
     sz = F.col("_s")
     south, west = (F.col("_ci") - 1) * sz, (F.col("_cj") - 1) * sz
     north, east = (F.col("_ci") + 2) * sz, (F.col("_cj") + 2) * sz
     bound = min_distance_outside_km(F.col("_plat"), F.col("_plon"), south, north, west, east)
     crosses_antimeridian = (west < -180.0) | (east > 180.0)
     last = F.col("_lvl") >= F.lit(len(sizes) - 1)
-    # The nearest candidate is the true nearest when everything outside the searched
-    # block is strictly farther away; the last level's block covers the globe.
-    return best.withColumn("_sure", last | ((F.col("_dist") < bound) & ~crosses_antimeridian))
+    # Nothing is missing when everything outside the searched block is strictly farther
+    # away; the last level's block covers the globe.
+    return close.select(key, "_glat", "_glon", (last | ((reach < bound) & ~crosses_antimeridian)).alias("_sure"))
 
 
 def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
@@ -87,22 +93,25 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
                  cell_deg: float = 0.25, growth: float = 4.0) -> DataFrame:
     """Exact great-circle nearest grid point of every point, with no distance cap.
 
-    `key` must be unique per point. Ties in distance go to the smaller grid latitude,
+    `key` names the points' id, which must be unique. Ties in distance go to the smaller grid latitude,
     then longitude. The result keeps every column of `points` and adds `grid_latitude`,
     `grid_longitude` (grid types) and `distance_km`; with an empty grid it is empty. Points with a null
     or NaN coordinate have no nearest grid point and are left out.
 
-    The grid is indexed at a ladder of cell sizes (cell_deg, cell_deg * growth, ...,
-    360 degrees). Each point starts at the level whose cell size covers its distance
-    from the grid's extent, equi-joins the grid points in its 3 x 3 block of cells,
-    and is accepted when its best candidate is strictly nearer than anything outside
-    the block can be (see `min_distance_outside_km`). The few points that are not
-    accepted move one level up and try again; the top level's block covers the globe,
-    so the search always ends exactly. With `cell_deg` a few times the grid spacing,
-    points inside the grid finish at the first level with about
-    (3 * cell_deg / spacing)^2 candidates each.
+    Points are searched by area, a square of `cell_deg` degrees: the grid points that can be nearest to any place
+    in an area are at most its diameter farther from its centre than the centre's own nearest one. They are
+    found once per area that holds points, and each point then picks from its area's short list. So the search
+    grows with the map, and a point never becomes more than one row.
+
+    For the areas, the grid is indexed at a ladder of cell sizes (cell_deg * growth^2, cell_deg * growth^3, ...,
+    360 degrees). Each area starts at the level whose cell size covers `growth` times its distance
+    from the grid's extent, so that most are done at once. It equi-joins the grid points in its 3 x 3 block of cells,
+    and is done when its list reaches less far than anything outside
+    the block can be (see `min_distance_outside_km`). The others
+    move one level up and try again; the top level's block covers the globe,
+    so the search always ends exactly.
     """
-    sizes = _level_sizes(cell_deg, growth)
+    sizes = _level_sizes(cell_deg * growth**2, growth)
     points = points.where(~is_missing(F.col(lat).cast("double")) & ~is_missing(F.col(lon).cast("double")))
     g = grid.select(F.col(grid_lat).alias("_glat"), F.col(grid_lon).alias("_glon"))
     # The grid's extent: one aggregate row, read on the driver as four numbers.
@@ -110,12 +119,6 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
         F.min(F.col("_glat").cast("double")).alias("s"), F.max(F.col("_glat").cast("double")).alias("n"),
         F.min(F.col("_glon").cast("double")).alias("w"), F.max(F.col("_glon").cast("double")).alias("e"),
     ).collect()[0]
-    out_cols = [
-        *points.columns,
-        F.col("_glat").alias("grid_latitude"),
-        F.col("_glon").alias("grid_longitude"),
-        F.col("_dist").alias("distance_km"),
-    ]
     if ext["s"] is None:
         return points.limit(0).select(
             *points.columns,
@@ -124,14 +127,18 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
             F.lit(None).cast("double").alias("distance_km"),
         )
 
-    la, lo = F.col(lat).cast("double"), F.col(lon).cast("double")
+    area = F.struct(*(F.floor(F.col(c).cast("double") / cell_deg).alias(c_) for c, c_ in ((lat, "i"), (lon, "j"))))
+    la, lo = ((F.col(f"_area.{c}") + 0.5) * cell_deg for c in "ij")
     outside = F.greatest(
         la - F.lit(ext["n"]), F.lit(ext["s"]) - la, lo - F.lit(ext["e"]), F.lit(ext["w"]) - lo, F.lit(0.0)
     )
     start = F.lit(len(sizes) - 1)
     for k in range(len(sizes) - 1, -1, -1):
-        start = F.when(outside <= F.lit(sizes[k]), F.lit(k)).otherwise(start)
-    open_pts = points.select("*", la.alias("_plat"), lo.alias("_plon"), start.alias("_lvl"))
+        start = F.when(outside * growth <= F.lit(sizes[k]), F.lit(k)).otherwise(start)
+    # Few areas meet many grid points each, so they are spread over all tasks.
+    tasks = points.sparkSession.sparkContext.defaultParallelism
+    areas = points.select(area.alias("_area")).distinct().repartition(tasks, "_area")
+    open_areas = materialize(areas.select("_area", la.alias("_plat"), lo.alias("_plon"), start.alias("_lvl")))
 
     levels = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit(sz).alias("s")) for k, sz in enumerate(sizes)]))
     grid_levels = g.select("_glat", "_glon", levels.alias("_l")).select(
@@ -141,23 +148,32 @@ def nearest_cell(points: DataFrame, grid: DataFrame, key: str = "geonameid",
         "_glat",
         "_glon",
     )
-    done: list[DataFrame] = []
-    while True:
-        best = materialize(_candidates(open_pts, grid_levels, sizes, key))
-        done.append(best.filter(F.col("_sure")).select(*out_cols))
-        retry = best.filter(~F.col("_sure")).select(key)
-        # Points with no candidate at all have no row in `best`; they move up too.
-        unmatched = open_pts.join(best.select(key), key, "left_anti")
-        moved = open_pts.join(retry.unionByName(unmatched.select(key)), key, "left_semi")
-        open_pts = materialize(
-            moved.withColumn("_lvl", F.least(F.col("_lvl") + 1, F.lit(len(sizes) - 1)))
-        )
-        if open_pts.isEmpty():
-            break
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+    grid_levels = broadcast_within(materialize(grid_levels))
+    # Half the diagonal to the centre, twice, and a little for rounding.
+    diameter_km = 1.001 * EARTH_RADIUS_KM * math.radians(cell_deg) * math.sqrt(2)
+    lists: DataFrame | None = None
+    while not open_areas.isEmpty():
+        close = _candidates(open_areas, grid_levels, sizes, "_area", diameter_km).where("_sure")
+        found = materialize(close.groupBy("_area").agg(F.collect_list(F.struct("_glat", "_glon")).alias("_close")))
+        lists = found if lists is None else lists.unionByName(found)
+        # Areas without any grid point in their block move up too.
+        left = open_areas.join(found.select("_area"), "_area", "left_anti")
+        open_areas = materialize(left.withColumn("_lvl", F.least(F.col("_lvl") + 1, F.lit(len(sizes) - 1))).repartition(tasks, "_area"))
+    placed = points.withColumn("_area", area)
+    if lists is None:
+        lists = placed.limit(0).select("_area", F.array(F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in g.schema))).alias("_close"))
+
+    def measured(c: Column) -> Column:
+        distance = haversine_km(F.col(lat), F.col(lon), c["_glat"], c["_glon"])
+        return F.struct(distance.alias("distance"), c["_glat"].alias("lat"), c["_glon"].alias("lon"))
+
+    best = F.array_min(F.transform("_close", measured)).alias("_best")
+    return lookup_join(placed, lists, ["_area"]).select(*points.columns, best).select(
+        *points.columns,
+        F.col("_best.lat").alias("grid_latitude"),
+        F.col("_best.lon").alias("grid_longitude"),
+        F.col("_best.distance").alias("distance_km"),
+    )
 
 
 def places_per_country(places: DataFrame, n: int = 20) -> DataFrame:

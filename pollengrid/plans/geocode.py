@@ -12,6 +12,7 @@ from pollengrid.model import COORD, EUROPEAN_COUNTRIES, FORECAST_BOX, GAZETTEER_
 from pollengrid.operators.geo import filter_box, filter_countries, grid_points, nearest_cell
 from pollengrid.operators.ids import number_rows
 from pollengrid.sources import gazetteer as gz
+from pollengrid.sources.session import materialize
 
 _TYPED = [n for n, _ in GAZETTEER_FIELDS]
 
@@ -27,9 +28,10 @@ def gazetteer_stages(lines: DataFrame, box: Box = FORECAST_BOX, countries=EUROPE
 
 
 def conform_places(matched: DataFrame, now) -> DataFrame:
-    """Project matched gazetteer rows to the places schema (without ids)."""
+    """Project matched and numbered gazetteer rows to the places schema."""
     now_c = F.lit(now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
     return matched.select(
+        F.col("id").cast("int").alias("id"),
         F.col("geonameid").alias("geoname_id"),
         "name",
         F.col("asciiname").alias("ascii_name"),
@@ -50,13 +52,11 @@ def geocode_places(lines: DataFrame, forecast: DataFrame, now=None, box: Box = F
     """The places dimension: parsed, de-duplicated gazetteer places of the allowed
     countries inside `box`, each with its nearest grid point of `forecast`, numbered by
     geoname id from `first_id`. An empty forecast gives no places."""
-    stages = gazetteer_stages(lines, box, countries)
-    matched = nearest_cell(
-        stages["in_box"], grid_points(forecast), key="geonameid", lat="latitude", lon="longitude"
-    )
-    places = conform_places(matched, now)
-    numbered = number_rows(places, [F.col("geoname_id").asc()], name="id", start=first_id)
-    return numbered.select(F.col("id").cast("int").alias("id"), *[c for c in places.columns])
+    fields = ["geonameid", "name", "asciiname", "country_code", "admin1_code", "population", "timezone", "latitude", "longitude"]
+    # Numbered first: every place has a nearest grid point, and the stored rows are parsed only once.
+    numbered = number_rows(gazetteer_stages(lines, box, countries)["in_box"].select(*fields), [F.col("geonameid").asc()], name="id", start=first_id)
+    matched = nearest_cell(numbered, grid_points(forecast), key="geonameid", lat="latitude", lon="longitude")
+    return materialize(conform_places(matched, now))
 
 
 def stage_counts(lines: DataFrame, places: DataFrame, box: Box = FORECAST_BOX,

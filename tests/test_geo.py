@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pollengrid.operators import geo
 from pollengrid.operators.geo import nearest_cell
 
 
@@ -73,3 +74,17 @@ def test_every_point_once(spark):
     out = nearest_cell(p, g, key="k")
     assert out.count() == 50 and out.select("k").distinct().count() == 50
     assert out.filter(F.col("distance_km").isNull()).count() == 0
+
+
+def test_search_grows_with_the_map_not_with_the_points(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        sizes.append(df.count())
+        return df.checkpoint(eager=True)
+
+    monkeypatch.setattr(geo, "materialize", counted)
+    p = spark.range(5000).selectExpr("cast(id as int) k", "60 + id / 50000 latitude", "25 + id / 50000 longitude")
+    g = spark.createDataFrame([(60.05 + 0.1 * i, 25.05 + 0.1 * j) for i in range(4) for j in range(4)], "latitude double, longitude double")
+    assert nearest_cell(p, g, key="k").count() == 5000
+    assert max(sizes) < 500
