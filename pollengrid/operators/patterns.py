@@ -5,6 +5,9 @@ Names are indexed by their pieces of up to three characters, with a mark in fron
 a pattern holds every piece of its ordinary text, so a pattern is compared only with names that hold its rarest
 piece. A pattern without ordinary text has only the mark in common with names; there is one such pattern for each
 number of characters that it asks for.
+
+A query without wildcards and backslashes asks for names that start with it. Such queries, which are nearly all, are
+looked up among the prefixes of names instead of being compared with any name.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from pyspark.sql import functions as F
 from pollengrid.functions.text import clean_query, name_key
 from pollengrid.operators.geo import top_per_key
 from pollengrid.operators.joins import lookup_join
-from pollengrid.operators.search import MIN_PREFIX
+from pollengrid.operators.search import MIN_PREFIX, prefix_matches
+from pollengrid.sources.session import materialize
 
 _PIECE = 3
 _START, _GAP = "\u0002", "\u0003"  # control characters: the start of a name, and where a wildcard stands
@@ -52,7 +56,11 @@ def pattern_matches(requests: DataFrame, places: DataFrame, limit: int = 10, min
     (null population last, ties by smaller geoname_id): request_id, rank, geoname_id, name, ascii_name, country_code. Case
     is folded and accents count. Queries shorter than `min_len` characters match nothing."""
     asked = requests.withColumn("q", clean_query(F.col("query"))).where(F.length("q") >= min_len)
-    asked = asked.select("request_id", F.concat(name_key(F.col("q")), F.lit("%")).alias("pattern"))
+    asked = asked.select("request_id", name_key(F.col("q")).alias("key"))
+    special = F.col("key").rlike(r"[%_\\]")
+    plain = asked.where(~special)
+    starts = materialize(prefix_matches(plain.select("key").distinct(), places, limit, min_len))
+    asked = asked.where(special).select("request_id", F.concat("key", F.lit("%")).alias("pattern"))
     # Runs of wildcards that mean the same are written the same, so that they are looked up once.
     run = F.regexp_replace("pattern", r"(?<!\\)((?:\\\\)*)%+", "$1%")
     asked = asked.select("request_id", run.alias("pattern"))
@@ -69,5 +77,7 @@ def pattern_matches(requests: DataFrame, places: DataFrame, limit: int = 10, min
     pairs = lookup_join(held, keyed, ["piece"]).select("geoname_id", "pattern", "like")
     matches = lookup_join(pairs, names, ["geoname_id"]).where(F.expr(r"folded LIKE `like`"))
     best = top_per_key(matches, ["pattern"], [F.col("population").desc_nulls_last(), F.col("geoname_id").asc()], k=limit, rank_col="rank")
-    found = lookup_join(asked, best.drop("like", "folded", "population"), ["pattern"])
-    return found.select("request_id", F.col("rank").cast("int").alias("rank"), "geoname_id", "name", "ascii_name", "country_code")
+    columns = ["request_id", F.col("rank").cast("int").alias("rank"), "geoname_id", "name", "ascii_name", "country_code"]
+    best = materialize(best.drop("like", "folded", "population"))
+    found = lookup_join(asked, best, ["pattern"]).select(*columns)
+    return found.unionByName(lookup_join(plain, starts, ["key"]).select(*columns))

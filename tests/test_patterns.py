@@ -3,6 +3,8 @@
 import datetime as dt
 import re
 
+from pollengrid.operators import patterns
+from pollengrid.operators.joins import lookup_join
 from pollengrid.operators.patterns import pattern_matches
 
 NAMES = ["Helsinki", "Hölsö", "Hul", "Salo", "salo%ry", "Sa_lo", "back\\slash", "A", "", "Ylöjärvi", "a.b*c", "Helsinge", "hEl\nx"]
@@ -36,3 +38,18 @@ def test_matches_are_those_of_the_whole_table(spark):
     assert len(got) == len(set(got))
     assert set(got) == expected
     assert (0, "Helsinki") in {(r[0], r[3]) for r in got}
+
+
+def test_plain_queries_are_compared_with_no_name(spark, monkeypatch):
+    compared = []
+
+    def recorded(big, small, keys, *rest):
+        if "like" in small.columns:
+            compared.extend(r["like"] for r in small.collect())
+        return lookup_join(big, small, keys, *rest)
+
+    monkeypatch.setattr(patterns, "lookup_join", recorded)
+    places = spark.createDataFrame([(1, "Salo", "Salo", "FI", 5)], "geoname_id int, name string, ascii_name string, country_code string, population long")
+    requests = spark.createDataFrame([(1, "sa"), (2, "s_l")], "request_id long, query string")
+    assert {r["request_id"] for r in pattern_matches(requests, places).collect()} == {1, 2}
+    assert set(compared) == {"s_l%"}
