@@ -10,6 +10,7 @@ from pollengrid.jobs import messages
 from pollengrid.model import COORD, species_dimension
 from pollengrid.operators import geo
 from pollengrid.operators import series as S
+from pollengrid.operators.joins import lookup_join
 from pollengrid.plans import outlook
 from tests.test_series import _forecast, _places, _requests
 
@@ -54,6 +55,21 @@ def test_request_answers_run_no_python(spark):
         assert node not in plan
 
 
+def test_series_joined_to_requests_hold_only_what_answers_show(spark, monkeypatch):
+    fc = _forecast(spark, {"Alnus": lambda h: 3.0}, hours=5)
+    reqs = _requests(spark, [(1, fc.first()["start_date"], "/api/plot", "Salo")])
+    joined = []
+
+    def recorded(big, small, keys, how="inner"):
+        joined.append(set(small.columns) - set(keys))
+        return lookup_join(big, small, keys, how)
+
+    monkeypatch.setattr(outlook, "lookup_join", recorded)
+    answers = outlook.place_series(reqs, _places(spark), fc, species_dimension(spark))
+    assert joined and all(columns <= set(answers.columns) for columns in joined)
+    assert answers.where("status = 'ok'").count() == 5
+
+
 def test_top_per_key_trims_each_group_before_the_shuffle(spark):
     # One key holds most rows; each task keeps at most k of them before the exchange.
     df = spark.range(0, 20000).select(
