@@ -15,6 +15,7 @@ this doesn't settle meet all their earlier candidates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from pollengrid.sources.session import broadcast_within
 
 MIN_CHARS = 25
 _BUCKETS = 1 << 16
+_PARTS = 8  # pairs of words are joined in up to this many turns, so that only one part of them is on disk at a time
+_LINES_A_PART = 250_000  # small tables take fewer turns
 _BROADCAST_BYTES = 64 << 20  # keys up to this size go to all tasks, so that the lines themselves aren't shuffled
 _SKETCH = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, cast(token & 63 as int)))"
 
@@ -57,17 +60,20 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
     distinct = tables.stored(distinct, "distinct-lines", "zstd")
     tables.drop(split_lines)
 
-    ordered = distinct.select("line_key", F.sort_array(_by_rarity(distinct)).alias("tokens"))
-    prefixes = ordered.select("line_key", F.size("tokens").alias("n"), F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"), percent)).alias("tokens"))
-    held = prefixes.select("line_key", F.col("n").cast("long"), F.posexplode(_pairs("tokens")).alias("at", "pair"))
-    held = _with_partners(held.select("pair", "line_key", (F.shiftleft("n", 32) + F.col("at")).alias("size_at")), percent)
-    held = tables.stored(held, "shared-pairs")
+    # Each list of words comes out of a generator, so that Spark makes it once and not again in every expression that reads it.
+    ordered = distinct.select("line_key", F.explode(F.array(F.sort_array(_by_rarity(distinct)))).alias("tokens"))
+    rarest = F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"), percent))
+    prefixes = ordered.select("line_key", F.size("tokens").alias("n"), F.expr(_SKETCH).alias("sketch"), F.explode(F.array(rarest)).alias("tokens"))
+    prefixes = tables.stored(prefixes.select("line_key", "n", "sketch", _pairs("tokens").alias("pairs")), "prefixes")
+    turns = min(_PARTS, 1 + prefixes.count() // _LINES_A_PART)
+    parts = [_with_match(prefixes, part, turns, percent, tables) for part in range(turns)]
+    tables.drop(prefixes)
+    held = reduce(DataFrame.unionByName, parts)
     met_keys = broadcast_within(tables.stored(held.select("line_key").distinct(), "met-keys"), _BROADCAST_BYTES)
-    met_lines = distinct.join(met_keys, "line_key", "left_semi")
-    met_lines = tables.stored(met_lines.withColumn("tokens", _tokens("line")).select(*line, "line_key", F.size("tokens").alias("n"), F.expr(_SKETCH).alias("sketch"), "line"), "met-lines", "zstd")
+    met_lines = tables.stored(distinct.join(met_keys, "line_key", "left_semi").select(*line, "line_key", "line"), "met-lines", "zstd")
     tables.drop(distinct)
     shared = tables.stored(held.join(met_lines.drop("line"), "line_key"), "shared-pairs")
-    tables.drop(held)
+    tables.drop(*parts)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The lines of `pairs` (line_key, other_key) whose whole word set matches that of the other line."""
@@ -109,7 +115,7 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
 
 
 def _words(line: str) -> Column:
-    return F.filter(F.split(F.lower(line), r"[ \t\x0B\f\r]+"), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(line), r"[ \t\x0B\f\r]+"), "")
 
 
 def _tokens(line: str) -> Column:
@@ -149,6 +155,18 @@ def _pairs(tokens: str) -> Column:
     return F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
 
 
+def _with_match(prefixes: DataFrame, part: int, parts: int, percent: int, tables: WorkTables) -> DataFrame:
+    """Of the pairs of words that fall into `part` of `parts`, those that a line shares with another one that it may match: pair,
+    line_key, n, at and sketch. Most pairs that lines share by chance end here."""
+    held = prefixes.select("line_key", F.col("n").cast("long"), "sketch", F.posexplode("pairs").alias("at", "pair")).where(F.pmod("pair", F.lit(parts)) == part)
+    held = tables.stored(_with_partners(held.select("pair", "line_key", "sketch", (F.shiftleft("n", 32) + F.col("at")).alias("size_at")), percent), "word-pairs")
+    others = held.toDF(*(f"other_{c}" for c in held.columns))
+    is_other = (F.col("pair") == F.col("other_pair")) & (F.col("line_key") != F.col("other_line_key"))
+    matched = tables.stored(held.join(others, is_other & F.expr(_may_match(percent)), "left_semi"), "shared-pairs")
+    tables.drop(held)
+    return matched
+
+
 def _with_partners(held: DataFrame, percent: int) -> DataFrame:
     """The rows of `held` whose pair of words is also in a line of a size that can match. If any line has such a size,
     so has the next smaller or the next larger one. Size and position share a column, which keeps the sorted rows small."""
@@ -156,7 +174,8 @@ def _with_partners(held: DataFrame, percent: int) -> DataFrame:
     n = F.shiftright("size_at", 32)
     sized = held.withColumn("n", n).withColumn("below", F.lag(n).over(by_size)).withColumn("above", F.lead(n).over(by_size))
     near = (100 * F.col("below") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("above"))
-    return sized.where(near).select("pair", "line_key", F.col("size_at").bitwiseAND((1 << 32) - 1).cast("int").alias("at"))
+    at = F.col("size_at").bitwiseAND((1 << 32) - 1).cast("int")
+    return sized.where(near).select("pair", "line_key", F.col("n").cast("int").alias("n"), at.alias("at"), "sketch")
 
 
 def _may_match(percent: int) -> str:

@@ -16,10 +16,11 @@ from pollengrid.llm.context_tree import ByteModel, weigh_level
 from pollengrid.llm.decontaminate import find_leaks
 from pollengrid.llm.html_text import extract_pages, main_text
 from pollengrid.llm.language_model import score_texts
-from pollengrid.llm.line_dedup import dedup_lines
+from pollengrid.llm.line_dedup import _with_match, dedup_lines
 from pollengrid.llm.ngram_join import similar_documents
 from pollengrid.llm.quality import ByteNetwork, score_quality, train_quality
 from pollengrid.llm.sentencepiece_codec import Vocabulary, decode_documents, encode_documents
+from pollengrid.llm.storage import WorkTables
 from pollengrid.llm.toxicity import Lexicon, score_toxicity, train_toxicity
 from pollengrid.llm.url_filter import filter_urls
 from pollengrid.llm.vector_dedup import _recall, similar_vectors
@@ -106,6 +107,16 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert [r["text"] for r in dedup_lines(rows_of(spark, texts)).orderBy("doc_id").collect()] == expected
 
 
+def test_line_dedup_keeps_only_word_pairs_of_lines_that_may_match(spark):
+    # Made-up lines of ten words: all share the word pairs 7 and 8, but the sketch of line 3 differs from the others in 20 words.
+    lines = [(1, 10, 0b1111, [7, 8]), (2, 10, 0b0111, [7, 8]), (3, 10, ((1 << 20) - 1) << 8, [7, 8]), (4, 10, 0, [9])]
+    prefixes = spark.createDataFrame(lines, "line_key long, n int, sketch long, pairs array<long>")
+    tables = WorkTables()
+    kept = [tuple(r) for part in range(2) for r in _with_match(prefixes, part, 2, 80, tables).select("pair", "line_key", "at").collect()]
+    tables.drop_all()
+    assert sorted(kept) == [(7, 1, 0), (7, 2, 0), (8, 1, 1), (8, 2, 1)]
+
+
 def test_line_dedup_keeps_different_lines_whose_short_hashes_agree(spark):
     # Made-up lines: the lowest 28 bits of their 32-bit hashes are equal.
     lines = "JFPJPA GPJQPI MTJKBE HTQLKQ\nMAEOKL JIQFLQ LCMKJP GTCIQQ"
