@@ -27,6 +27,7 @@ MIN_CHARS = 25
 _BUCKETS = 1 << 16
 _PARTS = 8  # pairs of words are joined in up to this many turns, so that only one part of them is on disk at a time
 _LINES_A_PART = 250_000  # small tables take fewer turns
+_PAIRS_A_TURN = 50_000  # pairs of lines are compared in up to _PARTS turns as well
 _BROADCAST_BYTES = 64 << 20  # keys up to this size go to all tasks, so that the lines themselves aren't shuffled
 _SKETCH = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, cast(token & 63 as int)))"
 
@@ -80,12 +81,20 @@ def dedup_lines(documents: DataFrame, percent: int = 80, keep: Sequence[str] = (
         pairs = tables.stored(pairs.distinct(), "line-pairs")
         ends = tables.stored(pairs.select("line_key").union(pairs.select("other_key")).distinct(), "candidate-keys")
         ends = broadcast_within(ends, _BROADCAST_BYTES)
-        sets = tables.stored(met_lines.join(ends, "line_key", "left_semi").select(*line, "line_key", F.array_distinct(_words("line")).alias("words")), "candidate-lines")
+        sets = tables.stored(met_lines.join(ends, "line_key", "left_semi").select(*line, "line_key", F.array_distinct(_words("line")).alias("words")), "candidate-lines", "zstd")
         others = sets.select(F.col("line_key").alias("other_key"), F.col("words").alias("other_words"))
         both = F.size(F.array_intersect("words", "other_words"))
-        matched = pairs.join(sets, "line_key").join(others, "other_key")
-        matched = matched.where(100 * both >= percent * (F.size("words") + F.size("other_words") - both))
-        return tables.stored(matched.select(*line, "line_key").distinct(), "matched-lines")
+        similar = 100 * both >= percent * (F.size("words") + F.size("other_words") - both)
+        turns = min(_PARTS, 1 + pairs.count() // _PAIRS_A_TURN)
+        in_turn = F.pmod("line_key", F.lit(turns))
+        matched = []
+        for turn in range(turns):  # every pair carries the words of both lines, so only a part of them is on disk at a time
+            own = pairs.where(in_turn == turn)
+            wanted = broadcast_within(own.select("other_key").distinct(), _BROADCAST_BYTES)
+            met = own.join(sets.where(in_turn == turn), "line_key").join(others.join(wanted, "other_key", "left_semi"), "other_key")
+            matched.append(tables.stored(met.where(similar).select(*line, "line_key").distinct(), "matched-lines"))
+        tables.drop(pairs, sets)
+        return reduce(DataFrame.unionByName, matched)
 
     other = {c: f"other_{c}" for c in [*facts, "at"]} | {"line_key": "other_key"}
     first = shared.groupBy("pair").agg(F.min(F.struct(*facts, "at", "line_key")).alias("first"))

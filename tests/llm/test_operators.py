@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pollengrid.llm import jobs
+from pollengrid.llm import jobs, line_dedup
 from pollengrid.llm.context_tree import ByteModel, weigh_level
 from pollengrid.llm.decontaminate import find_leaks
 from pollengrid.llm.html_text import extract_pages, main_text
@@ -91,7 +91,9 @@ def test_line_dedup_keeps_first_of_similar_lines(spark):
     assert [got[k]["n_removed"] for k in range(len(texts))] == [0, 0, 0, 0, 1, 1, 0, 2]
 
 
-def test_line_dedup_equals_comparing_all_lines(spark):
+@pytest.mark.parametrize("pairs_a_turn", [50_000, 60])  # the second compares the pairs of lines in several turns
+def test_line_dedup_equals_comparing_all_lines(spark, monkeypatch, pairs_a_turn):
+    monkeypatch.setattr(line_dedup, "_PAIRS_A_TURN", pairs_a_turn)
     rng = random.Random(8)
     lines = []
     for size in [5, 6, 8, 9, 10, 12, 15, 20, 20, 30, 45, 80] * 4:
