@@ -6,6 +6,7 @@ from pollengrid.model import FORECAST_SCHEMA, MESSAGE_SCHEMA, species_dimension
 from pollengrid.plans.refresh import live_table, seed_live
 from pollengrid.streaming.outlooks import REQUEST_SCHEMA, answer_outlook_stream
 from pollengrid.streaming.refresh import judge_runs, refresh_on_arrival, store_arrivals
+from tests.test_series import _forecast, _places
 
 SPECIES = ["Alnus", "Betula", "Poaceae", "Ambrosia", "Artemisia", "64002"]
 
@@ -79,6 +80,24 @@ def test_outlook_stream_never_answers_twice(spark, scratch):
     assert counts == {1: 6, 2: 1, 3: 6}
 
 
+def test_outlook_stream_keeps_its_state_once_and_on_disk(spark, scratch):
+    import json
+
+    fc = _forecast(spark, {"Alnus": lambda h: 3.0}, hours=3)
+    t = dt.datetime(2026, 3, 28, 12)
+    asked = [(1, t, "/api/plots", "salo"), (2, t, "/api/plots", "nowhere"), (3, t, "/api/plots", " "), (4, t, "/api/plots", None)]
+    spark.createDataFrame(asked, REQUEST_SCHEMA).write.parquet(f"{scratch}/requests")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    out = answer_outlook_stream(spark, f"{scratch}/requests", _places(spark), fc, species_dimension(spark), f"{scratch}/ans", f"{scratch}/ck")
+    assert {r["request_id"]: r["status"] for r in out.collect()} == {1: "ok", 2: "not_found", 3: "missing_name", 4: "missing_name"}
+    states = spark.read.format("state-metadata").load(f"{scratch}/ck").collect()
+    assert [r["operatorName"] for r in states] == ["dedupe"]
+    offsets = [r["value"] for r in spark.read.text(f"{scratch}/ck/offsets").collect()]
+    conf = next(json.loads(line)["conf"] for line in offsets if '"conf"' in line)
+    assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_outlook_stream_through_the_salted_path_matches_batch(spark, scratch, monkeypatch):
     from decimal import Decimal
 
