@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pollengrid.llm import jobs, line_dedup
-from pollengrid.llm.context_tree import ByteModel, weigh_level
+from pollengrid.llm import jobs, language_model, line_dedup
+from pollengrid.llm.context_tree import DEPTH, ByteModel, context_tables, grams_of, weigh_level
 from pollengrid.llm.decontaminate import find_leaks
 from pollengrid.llm.html_text import extract_pages, main_text
 from pollengrid.llm.language_model import score_texts
@@ -200,6 +200,19 @@ def test_language_model_counts_words_and_is_a_distribution(spark):
         assert (10 ** model.score(before << 8 | np.arange(256))).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("shared", [1 << 21, 40, 0])
+def test_every_context_counts_however_rare(spark, monkeypatch, shared):
+    monkeypatch.setattr(language_model, "SHARED_GRAMS", shared)
+    rng = random.Random(2)
+    texts = [sentence(rng, 20).lower() for _ in range(30)] + ["", "zebra quick"]
+    grams = [grams_of(np.frombuffer(b"\n" * DEPTH + t.encode() + b"\n", np.uint8)) for t in texts]
+    learned = np.concatenate([g for k, g in enumerate(grams) if k % 5])
+    tables = context_tables(learned, np.ones(len(learned)), range(DEPTH + 1))
+    whole = ByteModel([weigh_level(tables, level) for level in range(8)], tables[-1][0])
+    got = {r["doc_id"]: r["score"] for r in score_texts(rows_of(spark, texts), F.col("doc_id") % 5 == 0).collect()}
+    assert got == pytest.approx({k: whole.score(g).sum() for k, g in enumerate(grams)})
+
+
 def test_page_text_is_the_article(spark):
     page = """<html><head><title>T</title></head><body><header><p>Site</p></header><nav><a href=1>Menu</a></nav><div class="sidebar">Side</div>
     <article><h1>Head &amp; line</h1><p>First <b>bo</b>ld para<p>Second &lt;x&gt;<br>line<script>no("</p>")</script><div class="ad">Buy</div></article>
