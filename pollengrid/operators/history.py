@@ -2,8 +2,8 @@
 runs were from it.
 
 Runs overlap, are delivered twice and lack species or hours. A reading's `source` orders all readings of one
-hour: the run that started last comes first, then the delivery that landed last. So merging is a maximum, which
-combines before the shuffle, and gives the same history in whatever order runs are added.
+hour: the run that started last comes first, then the delivery that landed last. So merging is a maximum, and gives
+the same history in whatever order runs are added.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pollengrid.functions.time import reference_time, valid_time
 from pollengrid.model import COORD
 from pollengrid.operators.grid import distinct_messages, flatten
+from pollengrid.sources.session import tasks_for
 
 POINT_HOUR = ["latitude", "longitude", "constituent_type", "valid_time"]
 _SOURCE = ["start_date", "landed_at", "source_file", "message_no", "pos"]
@@ -22,15 +23,20 @@ ARCHIVE_COLUMNS = [*POINT_HOUR, "start_date", "forecast_time", "constituent_valu
 
 def readings(messages: DataFrame) -> DataFrame:
     """Every value that the messages hold: grid point, species, valid_time, source, forecast_time and
-    constituent_value. Coordinates are rounded to six decimals, so that noise doesn't split a grid point."""
-    header = ["source_file", "message_no", "constituent_type", "date", "hour", "forecast_time", "landed_at"]
-    flat = flatten(distinct_messages(messages), keep=header).where("value IS NOT NULL")
+    constituent_value. Coordinates are rounded to six decimals, so that noise doesn't split a grid point.
+
+    Messages of one species and hour are brought together before they are unfolded. So their arrays are shuffled, not
+    their many values, and a task's share is set by the number of values."""
+    values = messages.agg(F.sum(F.size("lats"))).first()[0]
     start = reference_time(F.col("date"), F.col("hour"))
-    return flat.withColumn("start_date", start).select(
+    timed = distinct_messages(messages).withColumn("start_date", start).withColumn("valid_time", valid_time(F.col("start_date"), F.col("forecast_time")))
+    together = timed.repartition(tasks_for(messages.sparkSession, values), "constituent_type", "valid_time")
+    header = ["source_file", "message_no", "constituent_type", "start_date", "valid_time", "forecast_time", "landed_at"]
+    return flatten(together, keep=header).where("value IS NOT NULL").select(
         F.col("lat").cast(COORD).alias("latitude"),
         F.col("lon").cast(COORD).alias("longitude"),
         "constituent_type",
-        valid_time(F.col("start_date"), F.col("forecast_time")).alias("valid_time"),
+        "valid_time",
         F.struct(*_SOURCE).alias("source"),
         "forecast_time",
         F.col("value").alias("constituent_value"),
@@ -63,11 +69,10 @@ def forecast_skill(messages: DataFrame) -> DataFrame:
     """Per species and hours between two run starts: how many values of earlier runs there are to compare with the newest
     one of their hour, their mean error (bias) and mean absolute error. A run's value counts once.
 
-    All readings of a grid point and hour are brought together once; the newest of them is carried along
+    All readings of a grid point and hour are together already; the newest of them is carried along
     the others, so there is no join of the history with itself."""
     per_run = (
         readings(messages)
-        .repartition(*POINT_HOUR)
         .withColumn("start_date", F.col("source.start_date"))
         .groupBy(*POINT_HOUR, "start_date")
         .agg(F.max(F.struct("source", "constituent_value")).getField("constituent_value").alias("value"))

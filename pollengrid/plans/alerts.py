@@ -14,6 +14,7 @@ from pollengrid.functions.values import nan_to_null, severity_band
 from pollengrid.operators.areas import connected_areas
 from pollengrid.operators.joins import lookup_join
 from pollengrid.operators.series import CELL, CELL_SPECIES, with_species
+from pollengrid.sources.session import tasks_for
 
 _GRID_POINT = ["grid_latitude", "grid_longitude"]
 _HOUR = 3_600_000_000  # microseconds
@@ -127,14 +128,17 @@ def symptom_hours(places: DataFrame, history: DataFrame, dim: DataFrame) -> Data
     of values in `history` (from `forecast_archive`), their median, and the share of them above the species' medium
     threshold, which is null for an unknown species. Hours without values give no rows.
 
-    Hours are summed up once per grid point and zone; places only look them up."""
+    Hours are summed up once per grid point and zone; places only look them up. A median needs all values of its hour, so
+    they are spread over as many tasks as their number calls for."""
     zone = zone_or_utc(F.col("timezone")).alias("zone")
     located = places.select("geoname_id", *_GRID_POINT, zone)
     values = history.withColumnsRenamed(dict(zip(CELL, _GRID_POINT)))
     local_hour = F.hour(local_time_known(F.col("valid_time"), F.col("zone"))).alias("local_hour")
     zoned = lookup_join(values, located.select(*_GRID_POINT, "zone").distinct(), _GRID_POINT)
+    series = [*_GRID_POINT, "zone", "constituent_type"]
+    zoned = zoned.repartition(tasks_for(history.sparkSession, history.count()), *series)
     is_severe = (F.col("constituent_value") > F.col("medium")).cast("int")
-    hours = with_species(zoned, dim).groupBy(*_GRID_POINT, "zone", "constituent_type", local_hour).agg(
+    hours = with_species(zoned, dim).groupBy(*series, local_hour).agg(
         F.count("*").alias("samples"), F.median("constituent_value").alias("median_value"), F.avg(is_severe).alias("severe_share")
     )
     found = lookup_join(located, hours, [*_GRID_POINT, "zone"])

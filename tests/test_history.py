@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pollengrid.model import MESSAGE_SCHEMA
 from pollengrid.operators.history import add_runs, forecast_archive, forecast_skill, newest_readings, readings, season_calendar
+from pollengrid.sources import session
 
 DAY = dt.datetime(2026, 3, 28)
 
@@ -44,6 +46,13 @@ def test_runs_can_be_added_in_any_order(spark, runs):
     assert sorted(map(str, step.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_a_task_gets_a_bounded_share_of_the_values(spark, runs, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 4)
+    rows = readings(spark.createDataFrame([m for run in runs for m in run], MESSAGE_SCHEMA)).withColumn("task", F.spark_partition_id())
+    assert rows.select("task").distinct().count() > 10  # 128 values
+    assert rows.groupBy("constituent_type", "valid_time").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count() == 0
+
+
 def test_skill_compares_each_run_once(spark, runs):
     messages = [m for run in (*runs, runs[0]) for m in run]
     rows = [tuple(r) for r in forecast_skill(spark.createDataFrame(messages, MESSAGE_SCHEMA)).collect()]
